@@ -29,7 +29,9 @@ def shared_dir(spark: SparkSession) -> str:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return d.rstrip("/")
+    d = d.rstrip("/")
+    # SparkContext reports its checkpoint folder with a unique subfolder.
+    return d
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollgate import session
 from tollgate.contract import Contract, load_contract
 from tollgate.rules import Suite, load_suite
 from tollgate.schema import STRICT_SUITE, SUITE
@@ -17,7 +18,7 @@ class Catalog:
     """Tables stored as ``<root>/<name>.parquet``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = session.configure(spark)
         self.root = root
 
     def table(self, name: str) -> DataFrame:

@@ -131,9 +131,11 @@ class JdbcWarehouse:
             pass
         self._write(rows, stage)
         names = ", ".join(self.contract.names)
+        # Spark creates the staging table with quoted column names.
+        quoted = ", ".join(f'"{n}"' for n in self.contract.names)
         try:
             self._execute(
-                f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {stage}", atomic=True
+                f"INSERT INTO {self.table} ({names}) SELECT {quoted} FROM {stage}", atomic=True
             )
         finally:
             self._execute(f"DROP TABLE {stage}")
@@ -154,3 +156,26 @@ class JdbcWarehouse:
 
     def keys(self, exclude_run: str | None = None) -> DataFrame:
         return self.read().select(*self.contract.keys)
+
+
+def merge_latest(base: DataFrame, incoming: DataFrame, contract: Contract, run_time,
+                 order: tuple[str, ...] = ("received_at", "batch_id")) -> DataFrame:
+    """Merge ``incoming`` rows into ``base`` by key, the last delivery in
+    ``order`` winning and base rows counting as earliest. Replaced and new
+    rows carry ``run_time`` as load time; untouched base rows keep theirs.
+
+    The latest delivery per key is a ``max`` over a struct led by the order
+    columns, a partial aggregate, so a key delivered many times is reduced
+    map-side. Base rows are never aggregated, only anti-joined by key.
+    """
+    keys = contract.keys
+    values = [c.name for c in contract.columns if not c.is_key and not c.has_default]
+    stamp_cols = [c.name for c in contract.columns if c.has_default]
+    latest = incoming.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("_l"))
+    updated = latest.select(
+        *keys,
+        *[F.col(f"_l.{v}").alias(v) for v in values],
+        *[F.lit(run_time).cast("timestamp").alias(s) for s in stamp_cols],
+    )
+    kept = base.select(*contract.names).join(updated.select(*keys), keys, "left_anti")
+    return kept.unionByName(updated.select(*contract.names))

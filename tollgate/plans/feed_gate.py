@@ -54,9 +54,14 @@ def new_run_id(run_time: dt.datetime) -> str:
 
 def run_feed_gate(spark: SparkSession, feed: DataFrame, suite: Suite, contract: Contract,
                   sinks: Sinks, run_id: str, run_time: dt.datetime,
-                  asset: str = ASSET, by: str = "batch_id", order: str = "received_at") -> DataFrame:
+                  asset: str = ASSET, by: str = "batch_id", order: str = "received_at",
+                  earlier_keys: DataFrame | None = None) -> DataFrame:
     """Gate every batch of ``feed`` (untyped sale rows) and write all sinks.
-    Returns the run's outcomes, one row per batch, as stored."""
+    Returns the run's outcomes, one row per batch, as stored.
+
+    ``earlier_keys`` holds the keys of batches that reached the key check in
+    earlier runs (incremental and streaming runs); they conflict like keys
+    already in the warehouse."""
     session.ensure_checkpoint_dir(spark)
     typed = shape.coerce(feed)
     # Per-batch metrics are small; checkpointing them cuts the lineage so the
@@ -67,6 +72,8 @@ def run_feed_gate(spark: SparkSession, feed: DataFrame, suite: Suite, contract:
     sinks.history.save(results, run_id, run_time, asset, suite.name)
 
     target_keys = sinks.warehouse.keys(exclude_run=run_id)
+    if earlier_keys is not None:
+        target_keys = target_keys.unionByName(earlier_keys.select(*target_keys.columns))
     outcomes = gate.feed_outcomes(typed, suite, contract, target_keys, by, order, judged=judged)
     tables.write_run(outcomes, sinks.outcomes, run_id)
     outcomes = tables.read_runs(spark, sinks.outcomes, keep_part=True).where(

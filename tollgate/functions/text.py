@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def fold_text(value: str | None) -> str | None:
@@ -21,7 +22,7 @@ def fold_text(value: str | None) -> str | None:
     return unicodedata.normalize("NFKC", value).strip().casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")
 

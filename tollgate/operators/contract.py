@@ -132,3 +132,45 @@ def conflicting_batches(candidates: DataFrame, target_keys: DataFrame, key: str
         .select(by)
     )
     return in_target.union(later).distinct()
+
+
+def table_audit(table: DataFrame, contract: Contract) -> DataFrame:
+    """Check a stored table against its contract: per contract column the
+    nulls, over-long texts and rows whose key value repeats.
+
+    Nulls and lengths come from one aggregation over the table; key repeats
+    from a count per key value, reduced map-side, summed where above one.
+    """
+    aggs = [F.count(F.lit(1)).cast("bigint").alias("n_rows")]
+    for c in contract.columns:
+        aggs.append(F.count_if(F.col(c.name).isNull()).cast("bigint").alias(f"nulls__{c.name}"))
+        if c.data_type == "varchar" and c.max_length is not None:
+            too_long = F.count_if(F.coalesce(F.char_length(c.name) > c.max_length, F.lit(False)))
+        else:
+            too_long = F.lit(0)
+        aggs.append(too_long.cast("bigint").alias(f"long__{c.name}"))
+    stats = table.agg(*aggs)
+    for k in contract.keys:
+        dups = (
+            table.where(F.col(k).isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias("_c"))
+            .agg(F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0)).cast("bigint").alias(f"dup__{k}"))
+        )
+        # Both sides hold exactly one row.
+        stats = stats.join(dups, how="inner")
+    rows = []
+    for c in contract.columns:
+        dup = F.col(f"dup__{c.name}") if c.is_key else F.lit(0).cast("bigint")
+        rows.append(
+            F.struct(
+                F.lit(c.name).alias("column_name"),
+                F.col("n_rows").alias("n_rows"),
+                F.col(f"nulls__{c.name}").alias("nulls"),
+                F.col(f"long__{c.name}").alias("too_long"),
+                dup.alias("duplicate_keys"),
+                (
+                    ((F.col(f"nulls__{c.name}") == 0) | F.lit(c.nullable))
+                    & (F.col(f"long__{c.name}") == 0) & (dup == 0)
+                ).alias("ok"),
+            )
+        )
+    return stats.select(F.inline(F.array(*rows)))

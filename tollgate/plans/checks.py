@@ -178,3 +178,9 @@ def amount_precision_loss(spark: SparkSession, root: str) -> DataFrame:
     finite = F.col("amount").isNotNull() & ~F.isnan("amount") & (F.abs("amount") != float("inf"))
     changed = F.col("stored").isNull() | (F.col("stored").cast("double") != F.col("amount"))
     return out.where(finite & changed)
+
+
+def warehouse_contract_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the warehouse table as it stands meets its contract and key."""
+    cat = Catalog(spark, root)
+    return contract_ops.table_audit(cat.warehouse(), cat.contract)

@@ -173,3 +173,19 @@ def batch_gate(spark: SparkSession, root: str) -> DataFrame:
     return accepted.withColumn("route", F.lit("accepted")).unionByName(
         rejected.withColumn("route", F.lit("rejected"))
     )
+
+
+def source_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per sending system of the feed: batches loaded, rejected and in error,
+    rows delivered and loaded, and the share of batches loaded."""
+    run = feed_run(spark, root)
+    systems = run.catalog.feed().groupBy("batch_id").agg(F.max("source_system").alias("source_system"))
+    out = run.outcomes.join(systems, "batch_id")
+    return out.groupBy("source_system").agg(
+        F.count(F.lit(1)).cast("bigint").alias("batches"),
+        F.count_if(F.col("status") == "loaded").cast("bigint").alias("loaded"),
+        F.count_if(F.col("status") == "rejected").cast("bigint").alias("rejected"),
+        F.count_if(F.col("status") == "error").cast("bigint").alias("errors"),
+        F.sum("row_count").cast("bigint").alias("data_rows"),
+        F.sum("rows_loaded").cast("bigint").alias("rows_loaded"),
+    ).withColumn("load_rate", F.col("loaded") / F.col("batches"))

@@ -184,3 +184,96 @@ def warehouse_contract_audit(spark: SparkSession, root: str) -> DataFrame:
     """Whether the warehouse table as it stands meets its contract and key."""
     cat = Catalog(spark, root)
     return contract_ops.table_audit(cat.warehouse(), cat.contract)
+
+
+# What rule_unique returns, stated over the raw tables (DuckDB dialect).
+REPEATED_IDS_PER_BATCH_SQL = """
+WITH g AS (
+  SELECT batch_id, transaction_id, count(*) AS c FROM sales_feed GROUP BY batch_id, transaction_id
+), s AS (
+  SELECT batch_id,
+         sum(c) AS n,
+         coalesce(sum(c) FILTER (WHERE transaction_id IS NULL), 0) AS nulls,
+         coalesce(sum(c) FILTER (WHERE transaction_id IS NOT NULL AND c > 1), 0) AS rep,
+         count(*) FILTER (WHERE transaction_id IS NOT NULL AND c > 1) AS vals
+  FROM g GROUP BY batch_id
+)
+SELECT batch_id, n::BIGINT AS element_count, nulls::BIGINT AS missing_count,
+       rep::BIGINT AS unexpected_count,
+       CASE WHEN n - nulls = 0 THEN NULL ELSE 100.0 * rep / (n - nulls) END AS unexpected_percent,
+       vals::BIGINT AS duplicated_values, rep = 0 AS success
+FROM s
+"""
+
+# What rule_in_set returns: categories outside the r5 value set, exact match.
+CATEGORIES_OUTSIDE_SET_SQL = """
+WITH vs AS (
+  SELECT value_set FROM suite_rules WHERE suite = 'sales_data_suite' AND rule_id = 'r5' LIMIT 1
+), f AS (
+  SELECT batch_id, product_category,
+         product_category IS NOT NULL
+         AND NOT list_contains((SELECT value_set FROM vs), product_category) AS bad
+  FROM sales_feed
+)
+SELECT batch_id, count(*)::BIGINT AS element_count,
+       count(*) FILTER (WHERE product_category IS NULL)::BIGINT AS missing_count,
+       count(*) FILTER (WHERE bad)::BIGINT AS unexpected_count,
+       CASE WHEN count(product_category) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE bad) / count(product_category) END AS unexpected_percent,
+       count(*) FILTER (WHERE bad) = 0 AS success
+FROM f GROUP BY batch_id
+"""
+
+# What key_conflicts returns: clashes with the warehouse, inside a batch and
+# with a batch received earlier (ties broken by batch id).
+KEY_CLASHES_PER_BATCH_SQL = """
+WITH k AS (
+  SELECT batch_id, received_at, transaction_id, count(*) AS c
+  FROM sales_feed WHERE transaction_id IS NOT NULL
+  GROUP BY batch_id, received_at, transaction_id
+), first_holder AS (
+  SELECT transaction_id, batch_id FROM (
+    SELECT transaction_id, batch_id,
+           row_number() OVER (PARTITION BY transaction_id ORDER BY received_at, batch_id) AS rn
+    FROM k) WHERE rn = 1
+), t AS (
+  SELECT batch_id, count(*) AS n FROM k
+  WHERE transaction_id IN (SELECT transaction_id FROM warehouse_sales) GROUP BY batch_id
+), w AS (
+  SELECT batch_id, sum(c) FILTER (WHERE c > 1) AS n FROM k GROUP BY batch_id
+), s AS (
+  SELECT k.batch_id, count(*) AS n FROM k JOIN first_holder f USING (transaction_id)
+  WHERE f.batch_id <> k.batch_id GROUP BY k.batch_id
+), b AS (SELECT DISTINCT batch_id FROM sales_feed)
+SELECT b.batch_id, coalesce(t.n, 0)::BIGINT AS in_target, coalesce(w.n, 0)::BIGINT AS within_batch,
+       coalesce(s.n, 0)::BIGINT AS shared_earlier,
+       coalesce(t.n, 0) + coalesce(w.n, 0) + coalesce(s.n, 0) > 0 AS conflict
+FROM b LEFT JOIN t USING (batch_id) LEFT JOIN w USING (batch_id) LEFT JOIN s USING (batch_id)
+"""
+
+# What warehouse_contract_audit returns for the six declared columns.
+WAREHOUSE_AGAINST_CONTRACT_SQL = """
+WITH n AS (SELECT count(*) AS n FROM warehouse_sales),
+dups AS (
+  SELECT coalesce(sum(c), 0) AS d FROM (
+    SELECT transaction_id, count(*) AS c FROM warehouse_sales
+    WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1)
+),
+m AS (
+  SELECT 'transaction_id' AS column_name,
+         count(*) FILTER (WHERE transaction_id IS NULL) AS nulls,
+         count(*) FILTER (WHERE length(transaction_id) > 100) AS too_long FROM warehouse_sales
+  UNION ALL SELECT 'customer_id', count(*) FILTER (WHERE customer_id IS NULL),
+         count(*) FILTER (WHERE length(customer_id) > 100) FROM warehouse_sales
+  UNION ALL SELECT 'product_category', count(*) FILTER (WHERE product_category IS NULL),
+         count(*) FILTER (WHERE length(product_category) > 50) FROM warehouse_sales
+  UNION ALL SELECT 'amount', count(*) FILTER (WHERE amount IS NULL), 0 FROM warehouse_sales
+  UNION ALL SELECT 'transaction_date', count(*) FILTER (WHERE transaction_date IS NULL), 0 FROM warehouse_sales
+  UNION ALL SELECT 'ingestion_timestamp', count(*) FILTER (WHERE ingestion_timestamp IS NULL), 0 FROM warehouse_sales
+)
+SELECT m.column_name, n.n::BIGINT AS n_rows, m.nulls::BIGINT AS nulls, m.too_long::BIGINT AS too_long,
+       (CASE WHEN tc.is_key THEN dups.d ELSE 0 END)::BIGINT AS duplicate_keys,
+       (m.nulls = 0 OR tc.nullable) AND m.too_long = 0
+         AND (CASE WHEN tc.is_key THEN dups.d ELSE 0 END) = 0 AS ok
+FROM m JOIN target_columns tc USING (column_name), n, dups
+"""

@@ -34,3 +34,27 @@ def sequential_load_order(spark: SparkSession, root: str) -> DataFrame:
     """Which valid batches would load if applied one by one in arrival order."""
     session.ensure_checkpoint_dir(spark)
     return graph.greedy_load_order(eligible_rows(Catalog(spark, root)))
+
+
+# What conflict_components returns, by brute force over batch pairs (fine
+# for checking small tables; the job itself never builds these pairs).
+LINKED_BATCH_GROUPS_SQL = """
+WITH RECURSIVE p AS (
+  SELECT DISTINCT batch_id, transaction_id FROM sales_feed WHERE transaction_id IS NOT NULL
+), e AS (
+  SELECT DISTINCT a.batch_id AS x, b.batch_id AS y
+  FROM p a JOIN p b ON a.transaction_id = b.transaction_id AND a.batch_id <> b.batch_id
+), r(x, c) AS (
+  SELECT x, x FROM e
+  UNION
+  SELECT e.x, r.c FROM r JOIN e ON r.x = e.y
+), comp AS (
+  SELECT x AS batch_id, min(c) AS component FROM r GROUP BY x
+), deg AS (
+  SELECT x AS batch_id, count(*) AS degree FROM e GROUP BY x
+)
+SELECT comp.batch_id, comp.component,
+       (count(*) OVER (PARTITION BY comp.component))::BIGINT AS component_batches,
+       deg.degree::BIGINT AS degree
+FROM comp JOIN deg USING (batch_id)
+"""

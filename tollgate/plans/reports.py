@@ -86,3 +86,117 @@ def result_store(spark: SparkSession, root: str, run_id: str | None = None,
         "run_id", "run_time", "asset", "suite", "batch_id", "rule_id", "success",
         "element_count", "unexpected_count", "observed_value",
     )
+
+
+# The stored results with identical copies removed (copies share run_id).
+_DISTINCT_RUNS = "SELECT DISTINCT ON (run_id) * FROM validation_runs"
+
+# What history_flatten returns: one row per stored result and rule element.
+FLAT_RESULTS_SQL = f"""
+WITH d AS ({_DISTINCT_RUNS}),
+u AS (SELECT run_id, run_name, run_time, asset, suite, batch_id, unnest(results) AS r FROM d)
+SELECT run_id, run_name, run_time, asset, suite, batch_id,
+       r.rule_id AS rule_id, r.expectation_type AS rule_kind, r.column_name AS column_name,
+       r.success AS success, r.element_count AS element_count, r.missing_count AS missing_count,
+       r.unexpected_count AS unexpected_count, r.unexpected_percent AS unexpected_percent,
+       r.observed_value AS observed_value,
+       coalesce(len(r.partial_unexpected_list), 0)::INT AS n_partial
+FROM u
+"""
+
+# What run_index returns: one row per run, newest first.
+RUN_INDEX_SQL = f"""
+WITH d AS ({_DISTINCT_RUNS})
+SELECT run_id, run_name, run_time, asset, suite, batch_id, success,
+       statistics.evaluated_expectations AS evaluated,
+       statistics.successful_expectations AS passed,
+       statistics.success_percent AS success_percent,
+       coalesce(list_sort(list_transform(list_filter(results, lambda x: NOT x.success), lambda x: x.rule_id)),
+                []::VARCHAR[]) AS failed_rules
+FROM d ORDER BY run_time DESC, run_id
+"""
+
+# What rule_failure_rates returns per asset and rule.
+RULE_FAILURE_RATES_SQL = f"""
+WITH f AS ({FLAT_RESULTS_SQL}),
+w AS (
+  SELECT asset, rule_id, batch_id,
+         row_number() OVER (PARTITION BY asset, rule_id
+                            ORDER BY unexpected_count DESC, run_time DESC, run_id) AS rn
+  FROM f WHERE NOT success AND unexpected_count IS NOT NULL
+)
+SELECT a.asset, a.rule_id, a.evaluations::BIGINT AS evaluations, a.failures::BIGINT AS failures,
+       a.failures / a.evaluations AS failure_rate, a.total_unexpected::BIGINT AS total_unexpected,
+       w.batch_id AS worst_batch
+FROM (
+  SELECT asset, rule_id, count(*) AS evaluations, count(*) FILTER (WHERE NOT success) AS failures,
+         coalesce(sum(unexpected_count), 0) AS total_unexpected
+  FROM f GROUP BY asset, rule_id
+) a LEFT JOIN w ON w.asset = a.asset AND w.rule_id = a.rule_id AND w.rn = 1
+"""
+
+# What daily_quality_trend returns: daily and seven-day moving pass rates.
+DAILY_PASS_RATES_SQL = f"""
+WITH d AS ({_DISTINCT_RUNS}),
+g AS (
+  SELECT asset, CAST(run_time AS DATE) AS run_day, count(*) AS runs,
+         count(*) FILTER (WHERE success) AS passed
+  FROM d GROUP BY asset, CAST(run_time AS DATE)
+)
+SELECT asset, run_day, runs::BIGINT AS runs, passed::BIGINT AS passed, passed / runs AS pass_rate,
+       sum(passed) OVER w / sum(runs) OVER w AS moving_pass_rate
+FROM g
+WINDOW w AS (PARTITION BY asset ORDER BY run_day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+# What latest_status_per_batch returns per asset and batch label.
+LATEST_STATUS_SQL = f"""
+WITH d AS ({_DISTINCT_RUNS})
+SELECT asset, batch_id,
+       first(run_id ORDER BY run_time DESC, run_id DESC) AS latest_run_id,
+       max(run_time) AS latest_run_time,
+       first(success ORDER BY run_time DESC, run_id DESC) AS latest_success,
+       count(*)::BIGINT AS runs,
+       max(run_time) FILTER (WHERE success) AS last_success_time
+FROM d GROUP BY asset, batch_id
+"""
+
+# What rule_matrix returns: each rule's success side by side per run.
+RULE_MATRIX_SQL = f"""
+WITH d AS ({_DISTINCT_RUNS})
+SELECT run_id, run_time, batch_id,
+       (list_filter(results, lambda x: x.rule_id = 'r1'))[1].success AS r1,
+       (list_filter(results, lambda x: x.rule_id = 'r2'))[1].success AS r2,
+       (list_filter(results, lambda x: x.rule_id = 'r3'))[1].success AS r3,
+       (list_filter(results, lambda x: x.rule_id = 'r4'))[1].success AS r4,
+       (list_filter(results, lambda x: x.rule_id = 'r5'))[1].success AS r5,
+       (list_filter(results, lambda x: x.rule_id = 'r6'))[1].success AS r6,
+       (list_filter(results, lambda x: x.rule_id = 'r7'))[1].success AS r7,
+       (list_filter(results, lambda x: x.rule_id = 'r8'))[1].success AS r8
+FROM d
+"""
+
+# What batch_label_collisions returns: labels shared by distinct runs.
+SHARED_LABELS_SQL = f"""
+WITH d AS ({_DISTINCT_RUNS}),
+l AS (
+  SELECT 'batch_id' AS label_kind, batch_id AS label, run_id, asset FROM d
+  UNION ALL
+  SELECT 'run_name', run_name, run_id, asset FROM d
+)
+SELECT label_kind, label, count(DISTINCT run_id)::BIGINT AS n_runs,
+       list_sort(list(DISTINCT run_id)) AS run_ids, list_sort(list(DISTINCT asset)) AS assets
+FROM l GROUP BY label_kind, label HAVING count(DISTINCT run_id) >= 2
+"""
+
+# What quality_report returns: every stored result's rule detail, newest first.
+QUALITY_REPORT_SQL = f"""
+WITH d AS ({_DISTINCT_RUNS}),
+u AS (SELECT run_id, run_name, run_time, asset, batch_id, success AS run_success, unnest(results) AS r FROM d)
+SELECT run_id, run_name, run_time, asset, batch_id, run_success,
+       r.rule_id AS rule_id, r.expectation_type AS expectation_type, r.column_name AS column_name,
+       r.success AS rule_success, r.element_count AS element_count,
+       r.unexpected_count AS unexpected_count, r.unexpected_percent AS unexpected_percent,
+       r.observed_value AS observed_value
+FROM u ORDER BY run_time DESC, run_id, rule_id
+"""

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollgate.session import checkpoint
+
 # Ids held by more batches than this are treated as hubs when counting
 # neighbours, so no id ever yields all pairs of its holders.
 HUB_HOLDERS = 32
@@ -36,15 +38,14 @@ def components(pairs: DataFrame, by: str = "batch_id", key: str = "transaction_i
                max_rounds: int = 10_000) -> DataFrame:
     """Connected component label (smallest batch id) of every batch that
     shares an id, by min-label propagation."""
-    labels = pairs.select(by).distinct().withColumn("label", F.col(by)).checkpoint()
-    e = pairs.select(by, key).checkpoint()
+    labels = checkpoint(pairs.select(by).distinct().withColumn("label", F.col(by)))
+    e = checkpoint(pairs.select(by, key))
     for _ in range(max_rounds):
         per_key = e.join(labels, by).groupBy(key).agg(F.min("label").alias("_kl"))
-        new = (
+        new = checkpoint(
             e.join(per_key, key).groupBy(by).agg(F.min("_kl").alias("_nl"))
             .join(labels, by)
             .select(by, F.least("label", "_nl").alias("label"), (F.col("_nl") < F.col("label")).alias("_chg"))
-            .checkpoint()
         )
         changed = new.where("_chg").limit(1).count()
         labels = new.drop("_chg")
@@ -101,7 +102,7 @@ def neighbour_counts(pairs: DataFrame, by: str = "batch_id", key: str = "transac
 def conflict_components(rows: DataFrame, by: str = "batch_id", key: str = "transaction_id") -> DataFrame:
     """Per linked batch: its component (smallest batch id in it), the
     component's size and the batch's number of distinct neighbours."""
-    pairs = shared_pairs(rows, by, key).checkpoint()
+    pairs = checkpoint(shared_pairs(rows, by, key))
     labels = components(pairs, by, key)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_batches"))
     deg = neighbour_counts(pairs, by, key)
@@ -121,14 +122,15 @@ def greedy_load_order(eligible_rows: DataFrame, by: str = "batch_id", key: str =
     """
     batches = eligible_rows.groupBy(by).agg(F.min(order).alias("_o"))
     pos = F.struct(F.col("_o"), F.col(by))
-    pairs = shared_pairs(eligible_rows, by, key).select(by, key).join(batches, by) \
-        .withColumn("_pos", pos).select(by, key, "_pos").checkpoint()
+    pairs = checkpoint(
+        shared_pairs(eligible_rows, by, key).select(by, key).join(batches, by)
+        .withColumn("_pos", pos).select(by, key, "_pos")
+    )
     # U undecided, L loaded, B blocked. Batches sharing nothing load at once.
     linked = pairs.select(by).distinct().withColumn("_linked", F.lit(True))
-    state = (
+    state = checkpoint(
         batches.join(linked, by, "left")
         .select(by, "_o", F.when(F.col("_linked"), "U").otherwise("L").alias("_st"))
-        .checkpoint()
     )
     for _ in range(max_rounds):
         ps = pairs.join(state.select(by, "_st"), by)
@@ -143,7 +145,7 @@ def greedy_load_order(eligible_rows: DataFrame, by: str = "batch_id", key: str =
                 F.max((F.col("_first_open") < F.col("_pos")).cast("int")).alias("_waiting"),
             )
         )
-        new_state = (
+        new_state = checkpoint(
             state.join(verdict, by, "left")
             .select(
                 by, "_o",
@@ -152,7 +154,6 @@ def greedy_load_order(eligible_rows: DataFrame, by: str = "batch_id", key: str =
                 .when(F.col("_waiting") == 1, "U")
                 .otherwise("L").alias("_st"),
             )
-            .checkpoint()
         )
         state = new_state
         if state.where(F.col("_st") == "U").limit(1).count() == 0:

@@ -66,7 +66,7 @@ def run_feed_gate(spark: SparkSession, feed: DataFrame, suite: Suite, contract:
     typed = shape.coerce(feed)
     # Per-batch metrics are small; checkpointing them cuts the lineage so the
     # outcome, history and sinks all use the same judged values.
-    judged = gate.judged_metrics(typed, suite, contract, by, order).checkpoint()
+    judged = session.checkpoint(gate.judged_metrics(typed, suite, contract, by, order))
 
     results = validate.rule_results(judged, suite, by)
     sinks.history.save(results, run_id, run_time, asset, suite.name)

@@ -46,3 +46,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's sinks under the shared folder."""
     return f"{shared_dir(spark)}/tollgate/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(df):
+    """Reliable checkpoint into the shared folder, computed once.
+
+    A checkpoint of an unpersisted frame evaluates it twice (once to count,
+    once to write the files); persisting first lets the write read the
+    cached blocks. The cache is dropped once the checkpoint files exist, so
+    later stages read only the shared folder and survive executor loss.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+    return out

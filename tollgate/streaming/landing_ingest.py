@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate import session
 from tollgate.contract import Contract
 from tollgate.plans.feed_gate import Sinks
 from tollgate.plans.landing_gate import BY, file_rows, run_landing_gate
@@ -37,7 +38,7 @@ def ingest_waiting(spark: SparkSession, files: DataFrame, lines: DataFrame, suit
                    run_time: dt.datetime) -> DataFrame:
     """Handle the waiting files of the landing zone as one run and record them.
     Returns this run's outcomes (no rows when nothing waits)."""
-    todo = waiting_files(spark, files, ledger).checkpoint()
+    todo = session.checkpoint(waiting_files(spark, files, ledger))
     earlier = tables.read_runs(spark, ledger, schema=LEDGER_SCHEMA, exclude_run=run_id) \
         .where(F.col("transaction_id").isNotNull()).select("transaction_id")
     todo_lines = lines.join(todo.select(BY), BY, "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tollgate.operators import contract as contract_ops
 from tollgate.operators import shape, validate
-from tollgate.rules import IN_SET, MIN_BETWEEN, NOT_NULL, UNIQUE, Suite
+from tollgate.rules import IN_SET, MIN_BETWEEN, UNIQUE, Suite, not_null
 from tollgate.schema import SALE_COLUMNS
 from tollgate.sources.catalog import Catalog
 
@@ -56,8 +56,6 @@ def _single_kind(cat: Catalog, kind: str) -> Suite:
 def rule_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and sale column: nulls after typing."""
     cat = Catalog(spark, root)
-    from tollgate.rules import not_null
-
     suite = Suite("not_null", tuple(not_null(c, c) for c in SALE_COLUMNS))
     wide = validate.batch_metrics(typed_feed(cat), suite)
     res = validate.rule_results(wide, suite)

@@ -15,6 +15,10 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # Key checks join a run's keys against the whole warehouse key column; a
+    # runtime Bloom filter built from the run's side prunes the warehouse scan
+    # before its shuffle.
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.enabled", "true")
     return spark
 
 
@@ -29,9 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    d = d.rstrip("/")
-    # SparkContext reports its checkpoint folder with a unique subfolder.
-    return d
+    return d.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -76,7 +76,7 @@ def run_feed_gate(spark: SparkSession, feed: DataFrame, suite: Suite, contract:
         target_keys = target_keys.unionByName(earlier_keys.select(*target_keys.columns))
     outcomes = gate.feed_outcomes(typed, suite, contract, target_keys, by, order, judged=judged)
     tables.write_run(outcomes, sinks.outcomes, run_id)
-    outcomes = tables.read_runs(spark, sinks.outcomes, keep_part=True).where(
+    outcomes = tables.read_runs(spark, sinks.outcomes, schema=outcomes.schema, keep_part=True).where(
         F.col(tables.PART) == run_id).drop(tables.PART)
 
     loaded = outcomes.where(F.col("status") == "loaded").select(by)

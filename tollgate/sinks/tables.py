@@ -40,6 +40,7 @@ def read_runs(spark: SparkSession, path: str, schema=None, keep_part: bool = Fal
     try:
         df = spark.read.option("basePath", path).parquet(path)
     except AnalysisException:
+        # Nothing written yet (or only empty runs, which leave no files).
         if schema is None:
             raise
         df = spark.createDataFrame([], schema).withColumn(PART, F.lit(None).cast("string"))

@@ -35,8 +35,13 @@ class ParquetWarehouse:
             tables.write_run(rows.select(*self.contract.names), self.path, INITIAL_RUN)
         return self
 
+    def schema(self) -> str:
+        return ", ".join(f"{c.name} {c.spark_type}" for c in self.contract.columns)
+
     def read(self, exclude_run: str | None = None) -> DataFrame:
-        df = tables.read_runs(self.spark, self.path, exclude_run=exclude_run)
+        """All rows of the table; a table whose runs loaded nothing yet reads
+        as empty with the contract's columns."""
+        df = tables.read_runs(self.spark, self.path, schema=self.schema(), exclude_run=exclude_run)
         return df.select(*self.contract.names)
 
     def keys(self, exclude_run: str | None = None) -> DataFrame:

@@ -16,13 +16,29 @@ PART = "run_part"
 
 
 def write_run(df: DataFrame, path: str, run_id: str, extra_partitions: tuple[str, ...] = ()) -> None:
-    """Replace run ``run_id``'s part of the table at ``path`` with ``df``."""
+    """Replace run ``run_id``'s part of the table at ``path`` with ``df``.
+
+    A run's part is one folder. Without further partitions it is written by
+    dynamic partition overwrite, which commits the run's folder as a whole,
+    so readers never see half a run. With further partitions (an archive
+    split by route) the run's own folder is overwritten as a whole, so a
+    replay also drops sub-parts it no longer writes; a crash mid-write leaves
+    only that run to replay.
+    """
+    if not extra_partitions:
+        (
+            df.withColumn(PART, F.lit(run_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PART)
+            .parquet(path)
+        )
+        return
     (
-        df.withColumn(PART, F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART, *extra_partitions)
-        .parquet(path)
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*extra_partitions)
+        .parquet(f"{path.rstrip('/')}/{PART}={run_id}")
     )
 
 

@@ -66,3 +66,13 @@ def test_feed_gate_outcomes_and_replay(spark, root, tmp_out):
     for r in out1:
         assert (r["status"] == "loaded") == (r["route"] == "success")
         assert r["exit_code"] == {"loaded": 0, "rejected": 1, "error": 2}[r["status"]]
+
+
+def test_row_violations_are_quarantined_with_raw_values(spark, root, tmp_out):
+    first = checks.quarantine(spark, root, tmp_out + "/q", "run-1").count()
+    stored = checks.quarantine(spark, root, tmp_out + "/q", "run-1")
+    assert stored.count() == first > 0
+    assert set(stored.columns) >= {"row_id", "batch_id", "amount", "transaction_date", "failed_rules"}
+    feed = spark.read.parquet(f"{root}/sales_feed.parquet")
+    joined = stored.join(feed.select("row_id", F.col("amount").alias("raw_amount")), "row_id")
+    assert joined.where(~F.col("amount").eqNullSafe(F.col("raw_amount"))).count() == 0

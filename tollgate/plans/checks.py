@@ -12,10 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate import session
 from tollgate.operators import contract as contract_ops
 from tollgate.operators import shape, validate
 from tollgate.rules import IN_SET, MIN_BETWEEN, UNIQUE, Suite, not_null
 from tollgate.schema import SALE_COLUMNS
+from tollgate.sinks import tables
 from tollgate.sources.catalog import Catalog
 
 
@@ -126,22 +128,27 @@ def batch_verdict(spark: SparkSession, root: str) -> DataFrame:
     return validate.verdicts(wide, cat.suite)
 
 
-def row_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Every row that breaks a row-level rule, with the rules it breaks."""
-    cat = Catalog(spark, root)
-    out = validate.row_violations(typed_feed(cat), cat.suite)
-    return out.select("row_id", "batch_id", "failed_rules")
+def violating_rows(cat: Catalog) -> DataFrame:
+    """Untyped feed rows that break a row-level rule, with the broken rules."""
+    bad = validate.row_violations(typed_feed(cat), cat.suite).select("row_id", "batch_id", "failed_rules")
+    return cat.feed().join(bad, ["row_id", "batch_id"])
 
 
-def quarantine(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write violating rows with their untyped values to a quarantine table
-    (partitioned by batch) and return what was written."""
-    cat = Catalog(spark, root)
-    bad = row_violations(spark, root)
-    rows = cat.feed().join(bad, ["row_id", "batch_id"])
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("batch_id").parquet(path)
-    return spark.read.parquet(path)
+def quarantine(spark: SparkSession, root: str, path: str, run_id: str) -> DataFrame:
+    """Write the violating rows, untyped and with their broken rules, to the
+    quarantine table (one part per run) and return what the run wrote."""
+    rows = violating_rows(Catalog(spark, root))
+    tables.write_run(rows, path, run_id)
+    return tables.read_runs(spark, path, schema=rows.schema, keep_part=True).where(
+        F.col(tables.PART) == run_id).drop(tables.PART)
+
+
+def row_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every row that breaks a row-level rule, with the rules it breaks, as
+    kept in the quarantine table."""
+    path = session.job_dir(spark, "quarantine") + "/rows"
+    stored = quarantine(spark, root, path, "current")
+    return stored.select("row_id", "batch_id", "failed_rules")
 
 
 def contract_check(spark: SparkSession, root: str) -> DataFrame:

@@ -19,18 +19,9 @@ from pyspark.sql import functions as F
 from tollgate import session
 from tollgate.contract import Contract
 from tollgate.plans.feed_gate import Sinks
-from tollgate.plans.landing_gate import BY, file_rows, run_landing_gate
+from tollgate.plans.landing_gate import BY, LEDGER_SCHEMA, run_landing_gate, waiting_files
 from tollgate.rules import Suite
 from tollgate.sinks import tables
-from tollgate.sources import landing
-
-LEDGER_SCHEMA = "file_name string, transaction_id string"
-
-
-def waiting_files(spark: SparkSession, files: DataFrame, ledger: str) -> DataFrame:
-    """In-scope files the ledger does not know yet."""
-    handled = tables.read_runs(spark, ledger, schema=LEDGER_SCHEMA).select(BY).distinct()
-    return landing.in_scope(files).join(handled, BY, "left_anti")
 
 
 def ingest_waiting(spark: SparkSession, files: DataFrame, lines: DataFrame, suite: Suite,
@@ -42,13 +33,5 @@ def ingest_waiting(spark: SparkSession, files: DataFrame, lines: DataFrame, suit
     earlier = tables.read_runs(spark, ledger, schema=LEDGER_SCHEMA, exclude_run=run_id) \
         .where(F.col("transaction_id").isNotNull()).select("transaction_id")
     todo_lines = lines.join(todo.select(BY), BY, "left_semi")
-    out = run_landing_gate(spark, todo, todo_lines, suite, contract, sinks, run_id, run_time,
-                           earlier_keys=earlier)
-    reached = out.where((F.col("status") == "loaded") | (F.col("reason") == "key_conflict")).select(BY)
-    keys = (
-        file_rows(todo, todo_lines).join(reached, BY, "left_semi")
-        .where(F.col("transaction_id").isNotNull()).select(BY, "transaction_id")
-    )
-    handled = out.select(BY, F.lit(None).cast("string").alias("transaction_id"))
-    tables.write_run(handled.unionByName(keys), ledger, run_id)
-    return out
+    return run_landing_gate(spark, todo, todo_lines, suite, contract, sinks, run_id, run_time,
+                            earlier_keys=earlier, ledger=ledger)

@@ -35,3 +35,57 @@ def ingest_waiting(spark: SparkSession, files: DataFrame, lines: DataFrame, suit
     todo_lines = lines.join(todo.select(BY), BY, "left_semi")
     return run_landing_gate(spark, todo, todo_lines, suite, contract, sinks, run_id, run_time,
                             earlier_keys=earlier, ledger=ledger)
+
+
+def stream_landing_folder(spark: SparkSession, folder: str, suite: Suite, contract: Contract,
+                          sinks: Sinks, ledger: str, checkpoint: str, files_per_trigger: int = 50,
+                          name: str = "landing-stream"):
+    """Gate new CSV files of a landing folder as a file stream, until none is
+    left, one run per trigger.
+
+    The stream discovers files: its checkpoint is the durable record of which
+    files were taken, so a restart neither repeats nor skips one. Each
+    trigger's files (a list bounded by ``files_per_trigger``) are then read
+    with exact line numbers and gated as one run; the ledger carries earlier
+    triggers' keys into later key checks. A file stream sees neither zero-byte
+    files (they have no lines) nor names starting with an underscore or a
+    dot; the batch gate over the folder reports those.
+    """
+    from tollgate.sources.files import decoded_file_name, read_lines
+    from tollgate.sources.landing import LANDING_FOLDER
+
+    stream = (
+        spark.readStream.format("text")
+        .option("pathGlobFilter", "*.csv")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .load(folder)
+        .select(
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
+            decoded_file_name().alias(BY),
+            F.col("_metadata.file_size").alias("byte_size"),
+            F.col("_metadata.file_modification_time").alias("delivered_at"),
+        )
+    )
+
+    def per_trigger(batch: DataFrame, epoch: int) -> None:
+        run_id = f"{name}-{epoch:08d}"
+        run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        found = batch.dropDuplicates(["path"]).collect()
+        files = spark.createDataFrame(
+            [(r[BY], LANDING_FOLDER, None, r["delivered_at"], r["byte_size"]) for r in found],
+            "file_name string, folder string, sender string, delivered_at timestamp, byte_size bigint",
+        )
+        lines = read_lines(spark, [r["path"] for r in found])
+        earlier = tables.read_runs(spark, ledger, schema=LEDGER_SCHEMA, exclude_run=run_id) \
+            .where(F.col("transaction_id").isNotNull()).select("transaction_id")
+        run_landing_gate(spark, files, lines, suite, contract, sinks, run_id, run_time,
+                         earlier_keys=earlier, ledger=ledger)
+
+    q = (
+        stream.writeStream.foreachBatch(per_trigger)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return q

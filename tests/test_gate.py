@@ -76,3 +76,12 @@ def test_row_violations_are_quarantined_with_raw_values(spark, root, tmp_out):
     feed = spark.read.parquet(f"{root}/sales_feed.parquet")
     joined = stored.join(feed.select("row_id", F.col("amount").alias("raw_amount")), "row_id")
     assert joined.where(~F.col("amount").eqNullSafe(F.col("raw_amount"))).count() == 0
+
+
+def test_rule_failures_by_source_add_up_to_the_suite(spark, root):
+    per_source = checks.rule_failures_by_source(spark, root)
+    suite = checks.suite_results(spark, root)
+    for rule in ("r1", "r2", "r5", "r7"):
+        a = per_source.where(F.col("rule_id") == rule).agg(F.sum("failed_batches")).first()[0]
+        b = suite.where((F.col("rule_id") == rule) & ~F.col("success")).count()
+        assert a == b

@@ -282,3 +282,19 @@ SELECT m.column_name, n.n::BIGINT AS n_rows, m.nulls::BIGINT AS nulls, m.too_lon
          AND (CASE WHEN tc.is_key THEN dups.d ELSE 0 END) = 0 AS ok
 FROM m JOIN target_columns tc USING (column_name), n, dups
 """
+
+
+def rule_failures_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Per sending system and rule: batches checked, batches failing the rule,
+    the failure rate and the rows behind the failures, to show each sender
+    which rule it breaks most."""
+    cat = Catalog(spark, root)
+    results = validate.validate(typed_feed(cat), cat.suite)
+    systems = cat.feed().groupBy("batch_id").agg(F.max("source_system").alias("source_system"))
+    joined = results.join(systems, "batch_id")
+    return joined.groupBy("source_system", "rule_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("batches"),
+        F.count_if(~F.col("success")).cast("bigint").alias("failed_batches"),
+        F.coalesce(F.sum(F.when(~F.col("success"), F.col("unexpected_count"))), F.lit(0)).cast("bigint")
+        .alias("unexpected_rows"),
+    ).withColumn("failure_rate", F.col("failed_batches") / F.col("batches"))

@@ -109,7 +109,7 @@ def feed_run(spark: SparkSession, root: str, run_time: dt.datetime | None = None
     run_id = run_id or new_run_id(run_time)
     work = work or session.job_dir(spark, "feed-gate")
     sinks = Sinks.under(spark, work, cat.contract)
-    sinks.warehouse.create(cat.warehouse())
+    sinks.warehouse.on_top_of(cat.warehouse())
     out = run_feed_gate(spark, cat.feed(), cat.suite, cat.contract, sinks, run_id, run_time)
     return FeedRun(run_id, run_time, sinks, out, cat)
 

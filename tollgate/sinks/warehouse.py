@@ -25,9 +25,14 @@ INITIAL_RUN = "initial"
 
 @dataclass
 class ParquetWarehouse:
+    """Run-partitioned Parquet table. ``base`` is an existing table the runs
+    append to without copying it: reads see the base plus every run's part,
+    writes touch only the run's part."""
+
     spark: SparkSession
     path: str
     contract: Contract
+    base: DataFrame | None = None
 
     def create(self, rows: DataFrame) -> "ParquetWarehouse":
         """Create the table with its existing rows, unless it exists already."""
@@ -35,6 +40,11 @@ class ParquetWarehouse:
             tables.write_run(rows.select(*self.contract.names), self.path, INITIAL_RUN)
         return self
 
+    def on_top_of(self, base: DataFrame) -> "ParquetWarehouse":
+        """Append to an existing table read in place."""
+        self.base = base.select(*self.contract.names)
+        return self
+
     def schema(self) -> str:
         return ", ".join(f"{c.name} {c.spark_type}" for c in self.contract.columns)
 
@@ -42,7 +52,8 @@ class ParquetWarehouse:
         """All rows of the table; a table whose runs loaded nothing yet reads
         as empty with the contract's columns."""
         df = tables.read_runs(self.spark, self.path, schema=self.schema(), exclude_run=exclude_run)
-        return df.select(*self.contract.names)
+        df = df.select(*self.contract.names)
+        return df if self.base is None else self.base.unionByName(df)
 
     def keys(self, exclude_run: str | None = None) -> DataFrame:
         """The key column only; the current run is left out so that a replay

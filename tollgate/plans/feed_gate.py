@@ -36,6 +36,7 @@ class Sinks:
     archive: str
     history: HistoryStore
     outcomes: str
+    metrics: str
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, contract: Contract) -> "Sinks":
@@ -44,8 +45,18 @@ class Sinks:
             archive=f"{root}/archive",
             history=HistoryStore(spark, f"{root}/history"),
             outcomes=f"{root}/outcomes",
+            metrics=f"{root}/metrics",
         )
 
+    def stage(self, df: DataFrame, table: str, run_id: str) -> DataFrame:
+        """Write a run's part of one of these tables and read it back: the
+        lineage ends at the shared folder, and every later step reads the
+        same stored values."""
+        path = getattr(self, table)
+        tables.write_run(df, path, run_id)
+        return tables.read_runs(df.sparkSession, path, schema=df.schema, keep_part=True).where(
+            F.col(tables.PART) == run_id).drop(tables.PART)
+
 
 def new_run_id(run_time: dt.datetime) -> str:
     """A unique run id; the time-formatted run name is only a label."""
@@ -64,30 +75,30 @@ def run_feed_gate(spark: SparkSession, feed: DataFrame, suite: Suite, contract:
     already in the warehouse."""
     session.ensure_checkpoint_dir(spark)
     typed = shape.coerce(feed)
-    # Per-batch metrics are small; checkpointing them cuts the lineage so the
-    # outcome, history and sinks all use the same judged values.
-    judged = session.checkpoint(gate.judged_metrics(typed, suite, contract, by, order))
-
-    results = validate.rule_results(judged, suite, by)
-    sinks.history.save(results, run_id, run_time, asset, suite.name)
+    # Per-batch metrics are small; stored per run, they end the lineage and
+    # the outcome, history and sinks all use the same judged values.
+    judged = sinks.stage(gate.judged_metrics(typed, suite, contract, by, order), "metrics", run_id)
 
     target_keys = sinks.warehouse.keys(exclude_run=run_id)
     if earlier_keys is not None:
         target_keys = target_keys.unionByName(earlier_keys.select(*target_keys.columns))
-    outcomes = gate.feed_outcomes(typed, suite, contract, target_keys, by, order, judged=judged)
-    tables.write_run(outcomes, sinks.outcomes, run_id)
-    outcomes = tables.read_runs(spark, sinks.outcomes, schema=outcomes.schema, keep_part=True).where(
-        F.col(tables.PART) == run_id).drop(tables.PART)
+    results = validate.rule_results(judged, suite, by)
+    decided = gate.feed_outcomes(typed, suite, contract, target_keys, by, order, judged=judged)
+    stored = {}
+    session.run_together(
+        lambda: sinks.history.save(results, run_id, run_time, asset, suite.name),
+        lambda: stored.setdefault("outcomes", sinks.stage(decided, "outcomes", run_id)),
+    )
+    outcomes = stored["outcomes"]
 
     loaded = outcomes.where(F.col("status") == "loaded").select(by)
     rows = typed.join(loaded, by, "left_semi")
-    stored = shape.conform(shape.stamp(rows, run_time), contract, include_defaults=True)
-    sinks.warehouse.append(stored, run_id)
-
-    archived = gate.route_rows(feed, outcomes, by).select(
-        "route", "row_id", by, *SALE_COLUMNS
+    to_load = shape.conform(shape.stamp(rows, run_time), contract, include_defaults=True)
+    archived = gate.route_rows(feed, outcomes, by).select("route", "row_id", by, *SALE_COLUMNS)
+    session.run_together(
+        lambda: sinks.warehouse.append(to_load, run_id),
+        lambda: tables.write_run(archived, sinks.archive, run_id, extra_partitions=("route",)),
     )
-    tables.write_run(archived, sinks.archive, run_id, extra_partitions=("route",))
     return outcomes
 
 

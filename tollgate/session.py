@@ -67,3 +67,14 @@ def checkpoint(df):
     finally:
         df.unpersist()
     return out
+
+
+def run_together(*actions) -> list:
+    """Run independent Spark actions (sink writes of one run) at the same
+    time from driver threads; Spark schedules their jobs side by side. The
+    first failure is raised after all have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+    return [f.result() for f in futures]

@@ -74,3 +74,12 @@ def test_line_numbers_exact_across_splits_and_underscore_names(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted(r["file_name"] for r in files_df.collect()) == ["_big file+1.csv", "empty.csv"]
     assert got == [("_big file+1.csv", i, t) for i, t in enumerate(big)]
+
+
+def test_read_csv_keeps_text_unless_asked_to_infer(spark, tmp_path):
+    p = tmp_path / "one.csv"
+    p.write_text("transaction_id,amount,transaction_date\n007,12.50,20260102\n", encoding="utf-8")
+    plain = folder_source.read_csv(spark, str(p)).first()
+    assert (plain["transaction_id"], plain["transaction_date"]) == ("007", "20260102")
+    inferred = folder_source.read_csv(spark, str(p), infer=True).first()
+    assert inferred["transaction_id"] == 7

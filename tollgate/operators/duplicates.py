@@ -91,10 +91,12 @@ def global_id_repeats(feed: DataFrame, key: str = "transaction_id", by: str = "b
 def _confirm(pairs: DataFrame, content: DataFrame, key: str, match_cols: list[str]) -> DataFrame:
     """Keep candidate pairs (key, _original) whose contents are exactly equal.
     ``content`` holds distinct (key, match_cols..., _c) rows with counts."""
-    left = content.select(F.col(key).alias("_k"), *match_cols, F.col("_c").alias("_cl"))
-    right = content.select(F.col(key).alias("_o"), *[F.col(c).alias(f"_r_{c}") for c in match_cols],
-                           F.col("_c").alias("_cr"))
     p = pairs.select(F.col(key).alias("_k"), F.col("_original").alias("_o"))
+    # Only candidates and their originals are ever compared.
+    left = content.join(p.select(F.col("_k").alias(key)), key, "left_semi") \
+        .select(F.col(key).alias("_k"), *match_cols, F.col("_c").alias("_cl"))
+    right = content.join(p.select(F.col("_o").alias(key)).distinct(), key, "left_semi") \
+        .select(F.col(key).alias("_o"), *[F.col(c).alias(f"_r_{c}") for c in match_cols], F.col("_c").alias("_cr"))
     lp = left.join(p, "_k")
     cond = [F.col("_o") == F.col("_o2")] + [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in match_cols]
     matched = lp.join(right.withColumnRenamed("_o", "_o2"), cond).where(F.col("_cl") == F.col("_cr"))

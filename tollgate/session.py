@@ -19,6 +19,11 @@ def configure(spark: SparkSession) -> SparkSession:
     # runtime Bloom filter built from the run's side prunes the warehouse scan
     # before its shuffle.
     spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.enabled", "true")
+    # Stateful streams (first sightings keeps every id) hold their state in
+    # RocksDB, off the JVM heap, unless another store was chosen.
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if "HDFSBackedStateStoreProvider" in (spark.conf.get(key, "") or "HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return spark
 
 

@@ -162,7 +162,7 @@ def rule_columns(rule: Rule) -> dict[str, Column]:
         if rule.max_value is not None:
             ok = ok & (observed <= F.lit(float(rule.max_value)))
         success = F.coalesce(ok, F.lit(False))
-    else:  # pragma: no cover - Rule validates kinds
+    else:
         raise ValueError(rule.kind)
     return {
         "element_count": n,

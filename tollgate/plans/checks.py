@@ -298,3 +298,187 @@ def rule_failures_by_source(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum(F.when(~F.col("success"), F.col("unexpected_count"))), F.lit(0)).cast("bigint")
         .alias("unexpected_rows"),
     ).withColumn("failure_rate", F.col("failed_batches") / F.col("batches"))
+
+
+# The feed typed as the standard casts type it, in DuckDB terms: a number may
+# carry a trailing d or f type suffix; a date may be a bare year or year and
+# month (the first instant of that year or month); otherwise DuckDB's own
+# casts agree on the delivered texts.
+TYPED_FEED_SQL = r"""
+SELECT row_id, batch_id, source_system, received_at, transaction_id, customer_id, product_category,
+       amount AS amount_text, transaction_date AS date_text,
+       TRY_CAST(regexp_replace(amount, '^(\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)[dDfF](\s*)$', '\1\2')
+                AS DOUBLE) AS amount,
+       CASE WHEN regexp_full_match(trim(transaction_date), '\d{4}')
+              THEN TRY_CAST(trim(transaction_date) || '-01-01' AS TIMESTAMP)
+            WHEN regexp_full_match(trim(transaction_date), '\d{4}-\d{1,2}')
+              THEN TRY_CAST(trim(transaction_date) || '-01' AS TIMESTAMP)
+            ELSE TRY_CAST(transaction_date AS TIMESTAMP) END AS transaction_date
+FROM sales_feed
+"""
+
+# What coerce_types returns.
+TYPED_SALES_SQL = f"""
+SELECT row_id, batch_id, transaction_id, customer_id, product_category, amount, transaction_date
+FROM ({TYPED_FEED_SQL})
+"""
+
+# Per batch, every count the shipped suite and the contract need.
+_BATCH_METRICS_SQL = f"""
+WITH t AS ({TYPED_FEED_SQL}),
+g AS (SELECT batch_id, transaction_id, count(*) AS c FROM t GROUP BY batch_id, transaction_id),
+u AS (
+  SELECT batch_id, coalesce(sum(c) FILTER (WHERE transaction_id IS NOT NULL AND c > 1), 0) AS dup
+  FROM g GROUP BY batch_id
+)
+SELECT m.*, u.dup FROM (
+  SELECT batch_id, max(received_at) AS received_at, count(*) AS n,
+         count(*) FILTER (WHERE transaction_id IS NULL) AS n1,
+         count(*) FILTER (WHERE customer_id IS NULL) AS n3,
+         count(*) FILTER (WHERE product_category IS NULL) AS n4,
+         count(*) FILTER (WHERE product_category IS NOT NULL AND product_category NOT IN
+                          ('Electronics', 'Apparel', 'Home', 'Books', 'Beauty')) AS out5,
+         count(*) FILTER (WHERE amount IS NULL) AS n6,
+         min(amount) AS min7,
+         count(*) FILTER (WHERE transaction_date IS NULL) AS n8,
+         count(*) FILTER (WHERE coalesce(length(transaction_id) > 100, false)
+                             OR coalesce(length(customer_id) > 100, false)
+                             OR coalesce(length(product_category) > 50, false)) AS too_long,
+         count(*) FILTER (WHERE transaction_id IS NULL OR customer_id IS NULL OR product_category IS NULL
+                             OR amount IS NULL OR transaction_date IS NULL) AS null_required,
+         count(*) FILTER (WHERE amount IS NOT NULL
+                             AND TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(12, 2)) IS NULL) AS bad_amount
+  FROM t GROUP BY batch_id
+) m JOIN u USING (batch_id)
+"""
+
+_PCT = "CASE WHEN {d} = 0 THEN NULL ELSE 100.0 * {n} / {d} END"
+_MIN_OK = "coalesce(min7 IS NOT NULL AND NOT isnan(min7) AND min7 >= 0.01, false)"
+
+# What suite_results returns: every rule of the shipped suite on every batch.
+SUITE_RESULTS_SQL = f"""
+WITH m AS ({_BATCH_METRICS_SQL})
+SELECT batch_id, 'r1' AS rule_id, 'expect_column_values_to_not_be_null' AS rule_kind, 'transaction_id' AS column_name,
+       n::BIGINT AS element_count, n1::BIGINT AS missing_count, n1::BIGINT AS unexpected_count,
+       {_PCT.format(n="n1", d="n")} AS unexpected_percent, NULL::DOUBLE AS observed_value, n1 = 0 AS success FROM m
+UNION ALL SELECT batch_id, 'r2', 'expect_column_values_to_be_unique', 'transaction_id', n, n1, dup,
+       {_PCT.format(n="dup", d="(n - n1)")}, NULL, dup = 0 FROM m
+UNION ALL SELECT batch_id, 'r3', 'expect_column_values_to_not_be_null', 'customer_id', n, n3, n3,
+       {_PCT.format(n="n3", d="n")}, NULL, n3 = 0 FROM m
+UNION ALL SELECT batch_id, 'r4', 'expect_column_values_to_not_be_null', 'product_category', n, n4, n4,
+       {_PCT.format(n="n4", d="n")}, NULL, n4 = 0 FROM m
+UNION ALL SELECT batch_id, 'r5', 'expect_column_values_to_be_in_set', 'product_category', n, n4, out5,
+       {_PCT.format(n="out5", d="(n - n4)")}, NULL, out5 = 0 FROM m
+UNION ALL SELECT batch_id, 'r6', 'expect_column_values_to_not_be_null', 'amount', n, n6, n6,
+       {_PCT.format(n="n6", d="n")}, NULL, n6 = 0 FROM m
+UNION ALL SELECT batch_id, 'r7', 'expect_column_min_to_be_between', 'amount', n, n6, NULL, NULL, min7,
+       {_MIN_OK} FROM m
+UNION ALL SELECT batch_id, 'r8', 'expect_column_values_to_not_be_null', 'transaction_date', n, n8, n8,
+       {_PCT.format(n="n8", d="n")}, NULL, n8 = 0 FROM m
+"""
+
+_RULES_PASSED = f"""(
+  (n1 = 0)::INT + (dup = 0)::INT + (n3 = 0)::INT + (n4 = 0)::INT + (out5 = 0)::INT
+  + (n6 = 0)::INT + ({_MIN_OK})::INT + (n8 = 0)::INT)"""
+
+# What batch_verdict returns.
+BATCH_VERDICTS_SQL = f"""
+WITH m AS ({_BATCH_METRICS_SQL})
+SELECT batch_id, n::BIGINT AS row_count, 8 AS rules_evaluated, {_RULES_PASSED}::INT AS rules_passed,
+       100.0 * {_RULES_PASSED} / 8 AS success_percent, {_RULES_PASSED} = 8 AS success
+FROM m
+"""
+
+# What rule_not_null returns: nulls after typing per batch and sale column.
+NULLS_AFTER_TYPING_SQL = f"""
+WITH m AS ({_BATCH_METRICS_SQL}),
+c AS (
+  SELECT batch_id, n, unnest(['transaction_id', 'customer_id', 'product_category', 'amount', 'transaction_date'])
+         AS column_name, unnest([n1, n3, n4, n6, n8]) AS nulls FROM m
+)
+SELECT batch_id, column_name, n::BIGINT AS element_count, nulls::BIGINT AS missing_count,
+       nulls::BIGINT AS unexpected_count, {_PCT.format(n="nulls", d="n")} AS unexpected_percent, nulls = 0 AS success
+FROM c
+"""
+
+# What rule_min_between returns.
+SMALLEST_AMOUNT_SQL = f"""
+WITH m AS ({_BATCH_METRICS_SQL})
+SELECT batch_id, n::BIGINT AS element_count, n6::BIGINT AS missing_count, min7 AS observed_value,
+       {_MIN_OK} AS success
+FROM m
+"""
+
+# What contract_check returns.
+CONTRACT_BREACHES_SQL = f"""
+WITH m AS ({_BATCH_METRICS_SQL})
+SELECT batch_id, too_long::BIGINT AS too_long, null_required::BIGINT AS null_required,
+       bad_amount::BIGINT AS bad_amount, too_long = 0 AND null_required = 0 AND bad_amount = 0 AS success
+FROM m
+"""
+
+# What contract_conform returns: amounts rounded half away from zero to cents.
+STORED_FORM_SQL = f"""
+SELECT row_id, batch_id, transaction_id, customer_id, product_category,
+       TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(12, 2)) AS amount, transaction_date
+FROM ({TYPED_FEED_SQL})
+"""
+
+# What amount_precision_loss returns.
+ROUNDED_AMOUNTS_SQL = f"""
+SELECT row_id, batch_id, amount_text, amount, stored FROM (
+  SELECT row_id, batch_id, amount_text, amount,
+         TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(12, 2)) AS stored
+  FROM ({TYPED_FEED_SQL})
+) WHERE amount IS NOT NULL AND NOT isnan(amount) AND NOT isinf(amount)
+  AND (stored IS NULL OR CAST(stored AS DOUBLE) <> amount)
+"""
+
+# What row_violations returns.
+ROWS_BREAKING_RULES_SQL = f"""
+WITH t AS ({TYPED_FEED_SQL}),
+g AS (SELECT batch_id, transaction_id, count(*) AS c FROM t WHERE transaction_id IS NOT NULL GROUP BY ALL),
+r AS (
+  SELECT t.row_id, t.batch_id, list_filter([
+    CASE WHEN t.transaction_id IS NULL THEN 'r1' END,
+    CASE WHEN g.c > 1 THEN 'r2' END,
+    CASE WHEN t.customer_id IS NULL THEN 'r3' END,
+    CASE WHEN t.product_category IS NULL THEN 'r4' END,
+    CASE WHEN t.product_category NOT IN ('Electronics', 'Apparel', 'Home', 'Books', 'Beauty') THEN 'r5' END,
+    CASE WHEN t.amount IS NULL THEN 'r6' END,
+    CASE WHEN t.amount < 0.01 AND NOT isnan(t.amount) THEN 'r7' END,
+    CASE WHEN t.transaction_date IS NULL THEN 'r8' END], lambda x: x IS NOT NULL) AS failed_rules
+  FROM t LEFT JOIN g ON g.batch_id = t.batch_id AND g.transaction_id = t.transaction_id
+)
+SELECT row_id, batch_id, failed_rules FROM r WHERE len(failed_rules) > 0
+"""
+
+
+# What strict_suite_results returns: r8 counts a date only in the exact
+# layout yyyy-MM-dd HH:mm:ss and a real calendar date and time.
+STRICT_SUITE_RESULTS_SQL = f"""
+WITH s AS (
+  SELECT batch_id, count(*) FILTER (WHERE NOT coalesce(
+           regexp_full_match(date_text, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+           AND try_strptime(date_text, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)) AS n8s
+  FROM ({TYPED_FEED_SQL}) GROUP BY batch_id
+),
+r AS ({SUITE_RESULTS_SQL})
+SELECT r.batch_id, r.rule_id, r.element_count,
+       CASE WHEN r.rule_id = 'r8' THEN s.n8s::BIGINT ELSE r.missing_count END AS missing_count,
+       CASE WHEN r.rule_id = 'r8' THEN s.n8s::BIGINT ELSE r.unexpected_count END AS unexpected_count,
+       r.observed_value,
+       CASE WHEN r.rule_id = 'r8' THEN s.n8s = 0 ELSE r.success END AS success
+FROM r JOIN s USING (batch_id)
+"""
+
+# What rule_failures_by_source returns.
+RULE_FAILURES_BY_SOURCE_SQL = f"""
+WITH r AS ({SUITE_RESULTS_SQL}),
+s AS (SELECT batch_id, max(source_system) AS source_system FROM sales_feed GROUP BY batch_id)
+SELECT s.source_system, r.rule_id, count(*)::BIGINT AS batches,
+       count(*) FILTER (WHERE NOT r.success)::BIGINT AS failed_batches,
+       coalesce(sum(r.unexpected_count) FILTER (WHERE NOT r.success), 0)::BIGINT AS unexpected_rows,
+       count(*) FILTER (WHERE NOT r.success) / count(*) AS failure_rate
+FROM r JOIN s USING (batch_id) GROUP BY s.source_system, r.rule_id
+"""

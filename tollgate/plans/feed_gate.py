@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from tollgate import session
 from tollgate.contract import Contract
 from tollgate.operators import gate, shape, validate
+from tollgate.plans import checks
 from tollgate.rules import Suite
 from tollgate.schema import ASSET, SALE_COLUMNS
 from tollgate.sinks import tables
@@ -200,3 +201,82 @@ def source_scorecard(spark: SparkSession, root: str) -> DataFrame:
         F.sum("row_count").cast("bigint").alias("data_rows"),
         F.sum("rows_loaded").cast("bigint").alias("rows_loaded"),
     ).withColumn("load_rate", F.col("loaded") / F.col("batches"))
+
+
+# What gate_feed_batches returns: the outcome of every feed batch, decided
+# from the suite, the contract and the key (warehouse, then candidates that
+# arrived earlier, ties by batch id).
+FEED_OUTCOMES_SQL = f"""
+WITH m AS ({checks._BATCH_METRICS_SQL}),
+v AS (
+  SELECT batch_id, received_at, n, {checks._RULES_PASSED} AS rules_passed,
+         too_long = 0 AND null_required = 0 AND bad_amount = 0 AS contract_ok
+  FROM m
+),
+cand AS (SELECT batch_id FROM v WHERE rules_passed = 8 AND contract_ok),
+ck AS (
+  SELECT DISTINCT s.batch_id, s.received_at, s.transaction_id
+  FROM sales_feed s JOIN cand USING (batch_id) WHERE s.transaction_id IS NOT NULL
+),
+fh AS (
+  SELECT transaction_id, first(batch_id ORDER BY received_at, batch_id) AS fb, count(*) AS k
+  FROM ck GROUP BY transaction_id
+),
+conflict AS (
+  SELECT batch_id FROM ck WHERE transaction_id IN (SELECT transaction_id FROM warehouse_sales)
+  UNION
+  SELECT ck.batch_id FROM ck JOIN fh USING (transaction_id) WHERE fh.k > 1 AND fh.fb <> ck.batch_id
+),
+o AS (
+  SELECT v.batch_id, v.n, v.rules_passed,
+         CASE WHEN v.rules_passed < 8 THEN 'rejected' WHEN NOT v.contract_ok THEN 'error'
+              WHEN c.batch_id IS NOT NULL THEN 'error' ELSE 'loaded' END AS status,
+         CASE WHEN v.rules_passed < 8 THEN 'rules' WHEN NOT v.contract_ok THEN 'contract'
+              WHEN c.batch_id IS NOT NULL THEN 'key_conflict' END AS reason
+  FROM v LEFT JOIN conflict c USING (batch_id)
+)
+SELECT batch_id, n::BIGINT AS row_count, rules_passed::INT AS rules_passed, status, reason,
+       CASE WHEN status = 'loaded' THEN 'success' ELSE 'failed' END AS route,
+       (CASE WHEN status = 'loaded' THEN n ELSE 0 END)::BIGINT AS rows_loaded,
+       (CASE status WHEN 'loaded' THEN 0 WHEN 'rejected' THEN 1 ELSE 2 END)::INT AS exit_code
+FROM o
+"""
+
+# What outcome_summary returns.
+OUTCOME_COUNTS_SQL = f"""
+WITH o AS ({FEED_OUTCOMES_SQL})
+SELECT status, reason, count(*)::BIGINT AS batches, sum(row_count)::BIGINT AS n_rows,
+       100.0 * count(*) / sum(count(*)) OVER () AS share_of_batches
+FROM o GROUP BY status, reason
+"""
+
+# What batch_gate returns: rows routed by their batch's suite verdict.
+ROWS_BY_VERDICT_SQL = f"""
+WITH v AS ({checks.BATCH_VERDICTS_SQL})
+SELECT s.batch_id, s.row_id, CASE WHEN v.success THEN 'accepted' ELSE 'rejected' END AS route
+FROM sales_feed s JOIN v USING (batch_id)
+"""
+
+# What load_summary returns: rows and money the run loads, per category.
+LOADED_BY_CATEGORY_SQL = f"""
+WITH o AS ({FEED_OUTCOMES_SQL}),
+t AS ({checks.TYPED_FEED_SQL})
+SELECT t.product_category, count(*)::BIGINT AS rows_loaded, count(DISTINCT t.batch_id)::BIGINT AS batches,
+       sum(TRY_CAST(CAST(t.amount AS VARCHAR) AS DECIMAL(12, 2)))::DECIMAL(22, 2) AS total_amount,
+       min(t.transaction_date) AS first_sale, max(t.transaction_date) AS last_sale
+FROM t JOIN o USING (batch_id) WHERE o.status = 'loaded'
+GROUP BY t.product_category
+"""
+
+# What source_scorecard returns.
+OUTCOMES_BY_SOURCE_SQL = f"""
+WITH o AS ({FEED_OUTCOMES_SQL}),
+s AS (SELECT batch_id, max(source_system) AS source_system FROM sales_feed GROUP BY batch_id)
+SELECT s.source_system, count(*)::BIGINT AS batches,
+       count(*) FILTER (WHERE status = 'loaded')::BIGINT AS loaded,
+       count(*) FILTER (WHERE status = 'rejected')::BIGINT AS rejected,
+       count(*) FILTER (WHERE status = 'error')::BIGINT AS errors,
+       sum(row_count)::BIGINT AS data_rows, sum(rows_loaded)::BIGINT AS rows_loaded,
+       count(*) FILTER (WHERE status = 'loaded') / count(*) AS load_rate
+FROM o JOIN s USING (batch_id) GROUP BY s.source_system
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.operators import anytable, duplicates, profile, shape
+from tollgate.plans import checks
 from tollgate.operators.anytable import TableCheck
 from tollgate.rules import IN_SET, MIN_BETWEEN, NOT_NULL, UNIQUE
 from tollgate.schema import SALE_COLUMNS
@@ -221,3 +222,30 @@ WITH c AS (
 )
 SELECT file_name, original_file, n::BIGINT AS n_lines FROM o WHERE file_name <> original_file
 """
+
+
+# What parse_failures returns.
+UNTYPABLE_TEXTS_SQL = f"""
+WITH t AS ({checks.TYPED_FEED_SQL}),
+f AS (
+  SELECT batch_id, 'amount' AS column_name, amount_text AS txt FROM t WHERE amount_text IS NOT NULL AND amount IS NULL
+  UNION ALL
+  SELECT batch_id, 'transaction_date', date_text FROM t WHERE date_text IS NOT NULL AND transaction_date IS NULL
+)
+SELECT batch_id, column_name, count(*)::BIGINT AS failures, count(DISTINCT txt)::BIGINT AS distinct_values,
+       min(txt) AS sample_text
+FROM f GROUP BY batch_id, column_name
+"""
+
+
+# What late_sales returns with the default lag of 1440 minutes.
+LATE_AND_FUTURE_SALES_SQL = f"""
+WITH t AS ({checks.TYPED_FEED_SQL}),
+l AS (SELECT batch_id, transaction_date, epoch_us(received_at) - epoch_us(transaction_date) AS lag FROM t)
+SELECT batch_id, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE transaction_date IS NULL)::BIGINT AS undated,
+       count(*) FILTER (WHERE lag > 1440 * 60000000::BIGINT)::BIGINT AS late,
+       count(*) FILTER (WHERE lag < 0)::BIGINT AS future,
+       max(lag) / 3600000000.0 AS max_lag_hours
+FROM l GROUP BY batch_id
+"""

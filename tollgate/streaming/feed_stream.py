@@ -155,3 +155,35 @@ def write_append(df: DataFrame, path: str, checkpoint: str):
     """Write an append-mode stream to a Parquet folder (exactly once through
     the file sink's own log)."""
     return run_available(df.writeStream.outputMode("append").format("parquet").option("path", path), checkpoint)
+
+
+# What a full replay of the first-sightings stream ends with.
+FIRST_SIGHTINGS_SQL = """
+SELECT transaction_id,
+       first(row_id ORDER BY received_at, row_id) AS row_id,
+       first(batch_id ORDER BY received_at, row_id) AS batch_id,
+       min(received_at) AS received_at,
+       count(*)::BIGINT AS sightings
+FROM sales_feed WHERE transaction_id IS NOT NULL GROUP BY transaction_id
+"""
+
+# What a full replay of the hourly intake stream ends with.
+HOURLY_INTAKE_SQL = r"""
+WITH t AS (
+  SELECT batch_id, received_at, transaction_date,
+         TRY_CAST(regexp_replace(amount, '^(\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)[dDfF](\s*)$', '\1\2')
+                  AS DOUBLE) AS amount,
+         CASE WHEN regexp_full_match(trim(transaction_date), '\d{4}')
+                THEN TRY_CAST(trim(transaction_date) || '-01-01' AS TIMESTAMP)
+              WHEN regexp_full_match(trim(transaction_date), '\d{4}-\d{1,2}')
+                THEN TRY_CAST(trim(transaction_date) || '-01' AS TIMESTAMP)
+              ELSE TRY_CAST(transaction_date AS TIMESTAMP) END AS typed_date
+  FROM sales_feed
+)
+SELECT date_trunc('hour', received_at) AS window_start,
+       date_trunc('hour', received_at) + INTERVAL 1 HOUR AS window_end,
+       count(*)::BIGINT AS n_rows, count(DISTINCT batch_id)::BIGINT AS batches,
+       count(*) FILTER (WHERE typed_date IS NULL)::BIGINT AS bad_dates,
+       coalesce(sum(amount) FILTER (WHERE NOT isnan(amount) AND NOT isinf(amount)), 0.0) AS amount_total
+FROM t GROUP BY 1, 2
+"""

@@ -300,39 +300,52 @@ def rule_failures_by_source(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("failure_rate", F.col("failed_batches") / F.col("batches"))
 
 
-# The feed typed as the standard casts type it, in DuckDB terms: a number may
-# carry a trailing d or f type suffix; a date may be a bare year or year and
-# month (the first instant of that year or month); otherwise DuckDB's own
-# casts agree on the delivered texts.
-TYPED_FEED_SQL = r"""
-SELECT row_id, batch_id, source_system, received_at, transaction_id, customer_id, product_category,
+# The standard casts in DuckDB terms: a number may carry a trailing d or f
+# type suffix; a date may be a bare year or year and month (the first
+# instant of that year or month); otherwise DuckDB's own casts agree on the
+# delivered texts. "{c}" stands for the text column.
+_AMOUNT_CAST = r"""TRY_CAST(regexp_replace({c}, '^(\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)[dDfF](\s*)$', '\1\2')
+                AS DOUBLE)"""
+_DATE_CAST = r"""CASE WHEN regexp_full_match(trim({c}), '\d{4}')
+              THEN TRY_CAST(trim({c}) || '-01-01' AS TIMESTAMP)
+            WHEN regexp_full_match(trim({c}), '\d{4}-\d{1,2}')
+              THEN TRY_CAST(trim({c}) || '-01' AS TIMESTAMP)
+            ELSE TRY_CAST({c} AS TIMESTAMP) END"""
+
+
+def typed_sql(source: str, keep: str) -> str:
+    """Rows of ``source`` with amount and date typed; ``keep`` lists the
+    columns carried along."""
+    return f"""
+SELECT {keep}, transaction_id, customer_id, product_category,
        amount AS amount_text, transaction_date AS date_text,
-       TRY_CAST(regexp_replace(amount, '^(\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)[dDfF](\s*)$', '\1\2')
-                AS DOUBLE) AS amount,
-       CASE WHEN regexp_full_match(trim(transaction_date), '\d{4}')
-              THEN TRY_CAST(trim(transaction_date) || '-01-01' AS TIMESTAMP)
-            WHEN regexp_full_match(trim(transaction_date), '\d{4}-\d{1,2}')
-              THEN TRY_CAST(trim(transaction_date) || '-01' AS TIMESTAMP)
-            ELSE TRY_CAST(transaction_date AS TIMESTAMP) END AS transaction_date
-FROM sales_feed
+       {_AMOUNT_CAST.replace("{c}", "amount")} AS amount,
+       {_DATE_CAST.replace("{c}", "transaction_date")} AS transaction_date
+FROM ({source})
 """
 
+
+# The feed typed as the standard casts type it.
+TYPED_FEED_SQL = typed_sql("SELECT * FROM sales_feed", "row_id, batch_id, source_system, received_at")
+
 # What coerce_types returns.
 TYPED_SALES_SQL = f"""
 SELECT row_id, batch_id, transaction_id, customer_id, product_category, amount, transaction_date
 FROM ({TYPED_FEED_SQL})
 """
 
-# Per batch, every count the shipped suite and the contract need.
-_BATCH_METRICS_SQL = f"""
-WITH t AS ({TYPED_FEED_SQL}),
-g AS (SELECT batch_id, transaction_id, count(*) AS c FROM t GROUP BY batch_id, transaction_id),
+def batch_metrics_sql(typed: str, key: str = "batch_id", order: str = "received_at") -> str:
+    """Per batch of ``typed`` rows, every count the shipped suite and the
+    contract need."""
+    return f"""
+WITH t AS ({typed}),
+g AS (SELECT {key}, transaction_id, count(*) AS c FROM t GROUP BY {key}, transaction_id),
 u AS (
-  SELECT batch_id, coalesce(sum(c) FILTER (WHERE transaction_id IS NOT NULL AND c > 1), 0) AS dup
-  FROM g GROUP BY batch_id
+  SELECT {key}, coalesce(sum(c) FILTER (WHERE transaction_id IS NOT NULL AND c > 1), 0) AS dup
+  FROM g GROUP BY {key}
 )
 SELECT m.*, u.dup FROM (
-  SELECT batch_id, max(received_at) AS received_at, count(*) AS n,
+  SELECT {key}, max({order}) AS {order}, count(*) AS n,
          count(*) FILTER (WHERE transaction_id IS NULL) AS n1,
          count(*) FILTER (WHERE customer_id IS NULL) AS n3,
          count(*) FILTER (WHERE product_category IS NULL) AS n4,
@@ -348,35 +361,44 @@ SELECT m.*, u.dup FROM (
                              OR amount IS NULL OR transaction_date IS NULL) AS null_required,
          count(*) FILTER (WHERE amount IS NOT NULL
                              AND TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(12, 2)) IS NULL) AS bad_amount
-  FROM t GROUP BY batch_id
-) m JOIN u USING (batch_id)
+  FROM t GROUP BY {key}
+) m JOIN u USING ({key})
 """
 
+
+_BATCH_METRICS_SQL = batch_metrics_sql(TYPED_FEED_SQL)
+
 _PCT = "CASE WHEN {d} = 0 THEN NULL ELSE 100.0 * {n} / {d} END"
 _MIN_OK = "coalesce(min7 IS NOT NULL AND NOT isnan(min7) AND min7 >= 0.01, false)"
 
-# What suite_results returns: every rule of the shipped suite on every batch.
-SUITE_RESULTS_SQL = f"""
-WITH m AS ({_BATCH_METRICS_SQL})
-SELECT batch_id, 'r1' AS rule_id, 'expect_column_values_to_not_be_null' AS rule_kind, 'transaction_id' AS column_name,
+def suite_results_sql(metrics: str, key: str = "batch_id") -> str:
+    """One row per batch and rule of the shipped suite, from per-batch
+    metrics (as :func:`batch_metrics_sql` gives them)."""
+    return f"""
+WITH m AS ({metrics})
+SELECT {key}, 'r1' AS rule_id, 'expect_column_values_to_not_be_null' AS rule_kind, 'transaction_id' AS column_name,
        n::BIGINT AS element_count, n1::BIGINT AS missing_count, n1::BIGINT AS unexpected_count,
        {_PCT.format(n="n1", d="n")} AS unexpected_percent, NULL::DOUBLE AS observed_value, n1 = 0 AS success FROM m
-UNION ALL SELECT batch_id, 'r2', 'expect_column_values_to_be_unique', 'transaction_id', n, n1, dup,
+UNION ALL SELECT {key}, 'r2', 'expect_column_values_to_be_unique', 'transaction_id', n, n1, dup,
        {_PCT.format(n="dup", d="(n - n1)")}, NULL, dup = 0 FROM m
-UNION ALL SELECT batch_id, 'r3', 'expect_column_values_to_not_be_null', 'customer_id', n, n3, n3,
+UNION ALL SELECT {key}, 'r3', 'expect_column_values_to_not_be_null', 'customer_id', n, n3, n3,
        {_PCT.format(n="n3", d="n")}, NULL, n3 = 0 FROM m
-UNION ALL SELECT batch_id, 'r4', 'expect_column_values_to_not_be_null', 'product_category', n, n4, n4,
+UNION ALL SELECT {key}, 'r4', 'expect_column_values_to_not_be_null', 'product_category', n, n4, n4,
        {_PCT.format(n="n4", d="n")}, NULL, n4 = 0 FROM m
-UNION ALL SELECT batch_id, 'r5', 'expect_column_values_to_be_in_set', 'product_category', n, n4, out5,
+UNION ALL SELECT {key}, 'r5', 'expect_column_values_to_be_in_set', 'product_category', n, n4, out5,
        {_PCT.format(n="out5", d="(n - n4)")}, NULL, out5 = 0 FROM m
-UNION ALL SELECT batch_id, 'r6', 'expect_column_values_to_not_be_null', 'amount', n, n6, n6,
+UNION ALL SELECT {key}, 'r6', 'expect_column_values_to_not_be_null', 'amount', n, n6, n6,
        {_PCT.format(n="n6", d="n")}, NULL, n6 = 0 FROM m
-UNION ALL SELECT batch_id, 'r7', 'expect_column_min_to_be_between', 'amount', n, n6, NULL, NULL, min7,
+UNION ALL SELECT {key}, 'r7', 'expect_column_min_to_be_between', 'amount', n, n6, NULL, NULL, min7,
        {_MIN_OK} FROM m
-UNION ALL SELECT batch_id, 'r8', 'expect_column_values_to_not_be_null', 'transaction_date', n, n8, n8,
+UNION ALL SELECT {key}, 'r8', 'expect_column_values_to_not_be_null', 'transaction_date', n, n8, n8,
        {_PCT.format(n="n8", d="n")}, NULL, n8 = 0 FROM m
 """
 
+
+# What suite_results returns: every rule of the shipped suite on every batch.
+SUITE_RESULTS_SQL = suite_results_sql(_BATCH_METRICS_SQL)
+
 _RULES_PASSED = f"""(
   (n1 = 0)::INT + (dup = 0)::INT + (n3 = 0)::INT + (n4 = 0)::INT + (out5 = 0)::INT
   + (n6 = 0)::INT + ({_MIN_OK})::INT + (n8 = 0)::INT)"""

@@ -64,19 +64,19 @@ def contract_check(typed: DataFrame, contract: Contract, by: str = "batch_id") -
     )
 
 
-def first_holders(keys: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
-    """For every key held more than once, its smallest (order_cols) holder.
+def key_facts(per_key: DataFrame, target_keys: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
+    """Per key of ``per_key`` (distinct holder rows): its first holder by
+    ``order_cols``, how many holders it has, and whether the target holds it.
 
     ``min`` and ``count`` are partial aggregates, so a key held by very many
-    rows is reduced map-side and never gathered in one task. Keys held once
-    cannot conflict and are dropped, which keeps the join back small.
+    holders is reduced map-side; the target is joined once per distinct key,
+    reading only its key column.
     """
-    return (
-        keys.groupBy(key)
-        .agg(F.min(F.struct(*order_cols)).alias("_first"), F.count(F.lit(1)).alias("_holders"))
-        .where(F.col("_holders") > 1)
-        .drop("_holders")
+    facts = per_key.groupBy(key).agg(
+        F.min(F.struct(*order_cols)).alias("_first"), F.count(F.lit(1)).alias("_holders")
     )
+    held = target_keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_in_target", F.lit(True))
+    return facts.join(held, key, "left").withColumn("_in_target", F.coalesce("_in_target", F.lit(False)))
 
 
 def key_conflicts(feed: DataFrame, target: DataFrame, key: str = "transaction_id",
@@ -85,33 +85,22 @@ def key_conflicts(feed: DataFrame, target: DataFrame, key: str = "transaction_id
     in the batch, and distinct keys that an earlier batch also holds.
 
     Earlier means smaller (``order``, batch id), whatever that batch's fate.
-    Null keys never conflict. The target's key column is all that is read of
-    it, through a semi join, so the target is never aggregated.
+    Null keys never conflict. The (batch, key) groups are built once and
+    joined once to per-key facts, so the feed is aggregated a single time.
     """
-    rows = feed.where(F.col(key).isNotNull()).select(by, order, key)
-    # (batch, key) groups with their row counts: repeats inside a batch.
-    per_key = rows.groupBy(by, order, key).agg(F.count(F.lit(1)).alias("_n"))
-    within = per_key.groupBy(by).agg(
-        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("within_batch")
+    per_key = (
+        feed.where(F.col(key).isNotNull())
+        .groupBy(by, order, key).agg(F.count(F.lit(1)).alias("_n"))
     )
-    in_target = (
-        per_key.select(by, key)
-        .join(target.select(key).where(F.col(key).isNotNull()), key, "left_semi")
-        .groupBy(by).agg(F.count(F.lit(1)).cast("bigint").alias("in_target"))
-    )
-    firsts = first_holders(per_key, key, [order, by])
-    shared = (
-        per_key.join(firsts, key)
-        .where(F.struct(F.col(order), F.col(by)) > F.col("_first"))
-        .groupBy(by).agg(F.count(F.lit(1)).cast("bigint").alias("shared_earlier"))
+    facts = key_facts(per_key, target, key, [order, by])
+    joined = per_key.join(facts, key)
+    counts = joined.groupBy(by).agg(
+        F.count_if(F.col("_in_target")).cast("bigint").alias("in_target"),
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("within_batch"),
+        F.count_if(F.struct(F.col(order), F.col(by)) > F.col("_first")).cast("bigint").alias("shared_earlier"),
     )
     batches = feed.select(by).distinct()
-    out = (
-        batches.join(in_target, by, "left")
-        .join(within, by, "left")
-        .join(shared, by, "left")
-        .na.fill(0, ["in_target", "within_batch", "shared_earlier"])
-    )
+    out = batches.join(counts, by, "left").na.fill(0, ["in_target", "within_batch", "shared_earlier"])
     return out.select(
         by, "in_target", "within_batch", "shared_earlier",
         ((F.col("in_target") > 0) | (F.col("within_batch") > 0) | (F.col("shared_earlier") > 0)).alias("conflict"),
@@ -123,15 +112,10 @@ def conflicting_batches(candidates: DataFrame, target_keys: DataFrame, key: str
     """Batches among ``candidates`` (rows of batches that reached the key
     check) whose key is in the target or held by an earlier candidate batch.
     Returns one row per conflicting batch."""
-    rows = candidates.where(F.col(key).isNotNull()).select(by, order, key)
-    in_target = rows.join(target_keys.select(key), key, "left_semi").select(by)
-    firsts = first_holders(rows, key, [order, by])
-    later = (
-        rows.join(firsts, key)
-        .where(F.struct(F.col(order), F.col(by)) > F.col("_first"))
-        .select(by)
-    )
-    return in_target.union(later).distinct()
+    per_key = candidates.where(F.col(key).isNotNull()).select(by, order, key).distinct()
+    facts = key_facts(per_key, target_keys, key, [order, by])
+    clash = F.col("_in_target") | ((F.col("_holders") > 1) & (F.struct(F.col(order), F.col(by)) > F.col("_first")))
+    return per_key.join(facts, key).where(clash).select(by).distinct()
 
 
 def table_audit(table: DataFrame, contract: Contract) -> DataFrame:

@@ -22,6 +22,7 @@ from tollgate.operators import gate, shape, validate
 from tollgate.plans import checks
 from tollgate.rules import Suite
 from tollgate.schema import ASSET, SALE_COLUMNS
+from tollgate.sinks import archive as archive_sink
 from tollgate.sinks import tables
 from tollgate.sinks.history import HistoryStore
 from tollgate.sinks.warehouse import ParquetWarehouse
@@ -95,10 +96,10 @@ def run_feed_gate(spark: SparkSession, feed: DataFrame, suite: Suite, contract:
     loaded = outcomes.where(F.col("status") == "loaded").select(by)
     rows = typed.join(loaded, by, "left_semi")
     to_load = shape.conform(shape.stamp(rows, run_time), contract, include_defaults=True)
-    archived = gate.route_rows(feed, outcomes, by).select("route", "row_id", by, *SALE_COLUMNS)
+    raw = feed.select("row_id", by, *SALE_COLUMNS)
     session.run_together(
         lambda: sinks.warehouse.append(to_load, run_id),
-        lambda: tables.write_run(archived, sinks.archive, run_id, extra_partitions=("route",)),
+        lambda: archive_sink.archive(raw, outcomes, sinks.archive, run_id, by),
     )
     return outcomes
 
@@ -140,10 +141,8 @@ def warehouse_append(spark: SparkSession, root: str, run_time: dt.datetime | Non
 def archive_routing(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Every delivered row as archived under its batch's route by the run."""
     run = feed_run(spark, root, run_id=run_id)
-    arch = tables.read_runs(spark, run.sinks.archive, keep_part=True)
-    return arch.where(F.col(tables.PART) == run.run_id).select(
-        F.col(tables.PART).alias("run_id"), "route", "row_id", "batch_id", *SALE_COLUMNS
-    )
+    arch = archive_sink.read_archive(spark, run.sinks.archive, run.run_id)
+    return arch.select("run_id", "route", "row_id", "batch_id", *SALE_COLUMNS)
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:

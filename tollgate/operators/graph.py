@@ -10,8 +10,9 @@ building the batch-to-batch pairs of an id held by many batches:
   an earlier neighbour has loaded, and loads once every earlier neighbour is
   blocked.
 
-Each round's state is checkpointed to the shared checkpoint folder, so the
-lineage stays short and a lost executor costs one round, not the job.
+Each round's state is cached and counted in one job; every few rounds, and
+at the end, it is checkpointed to the shared checkpoint folder, so the
+lineage stays short and a lost executor costs a few rounds, not the job.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.session import checkpoint
+from tollgate.session import Rounds, checkpoint
 
 # Ids held by more batches than this are treated as hubs when counting
 # neighbours, so no id ever yields all pairs of its holders.
@@ -40,19 +41,24 @@ def components(pairs: DataFrame, by: str = "batch_id", key: str = "transaction_i
     shares an id, by min-label propagation."""
     labels = checkpoint(pairs.select(by).distinct().withColumn("label", F.col(by)))
     e = checkpoint(pairs.select(by, key))
+    rounds = Rounds()
     for _ in range(max_rounds):
         per_key = e.join(labels, by).groupBy(key).agg(F.min("label").alias("_kl"))
-        new = checkpoint(
+        new = rounds.keep(
             e.join(per_key, key).groupBy(by).agg(F.min("_kl").alias("_nl"))
             .join(labels, by)
             .select(by, F.least("label", "_nl").alias("label"), (F.col("_nl") < F.col("label")).alias("_chg"))
         )
-        changed = new.where("_chg").limit(1).count()
+        changed = new.where("_chg").count()
+        rounds.settle(new)
         labels = new.drop("_chg")
         if changed == 0:
             break
     else:
         raise RuntimeError("component labels did not settle")
+    # The result outlives the loop: end its lineage in the shared folder.
+    labels = checkpoint(labels)
+    rounds.close()
     return labels
 
 
@@ -132,6 +138,7 @@ def greedy_load_order(eligible_rows: DataFrame, by: str = "batch_id", key: str =
         batches.join(linked, by, "left")
         .select(by, "_o", F.when(F.col("_linked"), "U").otherwise("L").alias("_st"))
     )
+    rounds = Rounds()
     for _ in range(max_rounds):
         ps = pairs.join(state.select(by, "_st"), by)
         per_key = ps.groupBy(key).agg(
@@ -145,7 +152,7 @@ def greedy_load_order(eligible_rows: DataFrame, by: str = "batch_id", key: str =
                 F.max((F.col("_first_open") < F.col("_pos")).cast("int")).alias("_waiting"),
             )
         )
-        new_state = checkpoint(
+        new_state = rounds.keep(
             state.join(verdict, by, "left")
             .select(
                 by, "_o",
@@ -155,11 +162,15 @@ def greedy_load_order(eligible_rows: DataFrame, by: str = "batch_id", key: str =
                 .otherwise("L").alias("_st"),
             )
         )
+        undecided = new_state.where(F.col("_st") == "U").count()
+        rounds.settle(new_state)
         state = new_state
-        if state.where(F.col("_st") == "U").limit(1).count() == 0:
+        if undecided == 0:
             break
     else:
         raise RuntimeError("load order did not settle")
+    state = checkpoint(state)
+    rounds.close()
 
     loaded_pos = pairs.join(state.where(F.col("_st") == "L").select(by), by) \
         .groupBy(key).agg(F.min("_pos").alias("_lp"))

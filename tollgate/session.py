@@ -83,3 +83,40 @@ def run_together(*actions) -> list:
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(a) for a in actions]
     return [f.result() for f in futures]
+
+
+class Rounds:
+    """State of an iterative job, kept between rounds.
+
+    Each round's state is persisted and materialised by the caller's
+    convergence count (one job per round); every ``every``-th round it is
+    also checkpointed to the shared folder, so lineage never grows beyond
+    ``every`` rounds and a lost executor costs at most that many rounds.
+    The previous round's cache is dropped once the new one is in place.
+    """
+
+    def __init__(self, every: int = 4):
+        self.every = every
+        self.done = 0
+        self._cached = None
+
+    def keep(self, df):
+        from pyspark import StorageLevel
+
+        self.done += 1
+        if self.done % self.every == 0:
+            out = checkpoint(df)
+        else:
+            out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        return out
+
+    def settle(self, out) -> None:
+        """Call after ``out`` was materialised: drop the previous round."""
+        if self._cached is not None and self._cached is not out:
+            self._cached.unpersist()
+        self._cached = out if out.is_cached else None
+
+    def close(self) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()
+            self._cached = None

@@ -85,3 +85,13 @@ def test_rule_failures_by_source_add_up_to_the_suite(spark, root):
         a = per_source.where(F.col("rule_id") == rule).agg(F.sum("failed_batches")).first()[0]
         b = suite.where((F.col("rule_id") == rule) & ~F.col("success")).count()
         assert a == b
+
+
+def test_strict_gate_never_passes_more_rules(spark, root):
+    lenient = {r["batch_id"]: r for r in feed_gate.gate_feed_batches(spark, root).collect()}
+    strict = {r["batch_id"]: r for r in feed_gate.strict_gate_feed_batches(spark, root).collect()}
+    assert lenient.keys() == strict.keys()
+    for b, r in strict.items():
+        assert r["rules_passed"] <= lenient[b]["rules_passed"]
+        if lenient[b]["status"] == "rejected":
+            assert r["status"] == "rejected"

@@ -279,3 +279,14 @@ SELECT s.source_system, count(*)::BIGINT AS batches,
        count(*) FILTER (WHERE status = 'loaded') / count(*) AS load_rate
 FROM o JOIN s USING (batch_id) GROUP BY s.source_system
 """
+
+
+def strict_gate_feed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """What the gate would decide for every feed batch under the strict suite,
+    where a date counts only in the exact layout; a report, no sink written."""
+    cat = Catalog(spark, root)
+    suite = cat.strict_suite
+    strict = {r.column: r.strict_format for r in suite.rules if r.strict_format}
+    typed = shape.coerce(cat.feed(), strict_formats=strict)
+    out = gate.feed_outcomes(typed, suite, cat.contract, cat.warehouse().select("transaction_id"))
+    return out.select("batch_id", *gate.OUTCOME_COLUMNS)

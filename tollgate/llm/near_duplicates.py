@@ -190,6 +190,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     )
 
 
+def distinct_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` less the documents that repeat an earlier one of their group.
+
+    Of rows that share the kept id, one stays. Documents without words, and those
+    without id, all stay.
+    """
+    groups = near_duplicate_groups(docs, width, percent).where("doc_id is not null and n_shingles > 0")
+    dropped = stored(groups.where("not kept").select("doc_id").distinct(), "dropped")
+    twice = stored(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    rest = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    once = rest.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return rest.join(twice, "doc_id", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents repeat others nearly, and which one of each group stays."""
     return near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -32,7 +32,7 @@ _BIN_BITS = BINS.bit_length() - 1
 #: standard deviation of 3.7; six deviations more are let through.
 MOST_BITS_APART = 38
 #: Members of one bucket that are compared with each other in one task.
-BLOCK = 1024
+BLOCK = 512
 
 
 def _borrowing_order(tries: int = 64) -> np.ndarray:
@@ -67,7 +67,7 @@ def bin_minima(shingles: np.ndarray) -> np.ndarray:
 
 _SKETCH = pa.schema([
     ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print_a", pa.int64()), ("print_b", pa.int64()),
-    ("bits_a", pa.int64()), ("bits_b", pa.int64()), ("bands", pa.list_(pa.int64())),
+    ("bits_a", pa.int64()), ("bits_b", pa.int64()), ("bands", pa.list_(pa.int64())), ("short_set", pa.binary()),
 ])
 
 
@@ -76,10 +76,12 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         n = np.zeros(len(batch), np.int64)
         four = np.zeros((len(batch), 4), np.uint64)
         bands = np.zeros((len(batch), BANDS), np.uint64)
+        short = []
         with np.errstate(over="ignore"):
             minima = np.zeros((len(batch), BINS), np.uint64)
             for i, s in enumerate(shingle_sets(batch["text"], width)):
                 n[i] = len(s)
+                short.append(np.unique(s >> np.uint64(48)).astype(np.uint16).tobytes())
                 if len(s):
                     minima[i] = bin_minima(s)
                     four[i, 0] = s.sum(dtype=np.uint64)
@@ -93,7 +95,8 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             pa.array(np.arange(len(batch) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel().view(np.int64))
         )
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(n), *(pa.array(np.ascontiguousarray(four[:, k]).view(np.int64)) for k in range(4)), lists],
+            [batch["doc_id"], pa.array(n), *(pa.array(np.ascontiguousarray(four[:, k]).view(np.int64)) for k in range(4)),
+             lists, pa.array(short, pa.binary())],
             schema=_SKETCH,
         )
 
@@ -122,6 +125,71 @@ def _alike(one: str, two: str):
     return apart <= MOST_BITS_APART
 
 
+def _compared(members: dict[str, np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of one block, or of two, that may be linked though their groups differ."""
+    if members["component"].min() == members["component"].max():
+        return
+    sets = [np.frombuffer(s, np.uint16) for s in members["short_set"]]
+    sizes, held = members["n_shingles"], np.zeros(1 << 16, bool)
+    one_block = members["own"].min() == members["own"].max()
+    rows = range(len(sets)) if one_block else np.flatnonzero(members["own"] == members["own"].min())
+    for i in rows:
+        others = slice(i + 1, None) if one_block else slice(None)
+        apart = sum(np.bitwise_count(members[c][others] ^ members[c][i]).astype(np.int64) for c in ("bits_a", "bits_b"))
+        near = (apart <= MOST_BITS_APART) & (members["component"][others] != members["component"][i])
+        near &= 100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])
+        if not one_block:
+            near &= members["own"] != members["own"][i]
+        at = np.flatnonzero(near) + (i + 1 if one_block else 0)
+        if len(at):
+            held[sets[i]] = True
+            common = np.add.reduceat(held[np.concatenate([sets[j] for j in at])], np.cumsum([0, *(len(sets[j]) for j in at[:-1])]), dtype=np.int64)
+            held[sets[i]] = False
+            # Shingles that fall together in 16 bits: none of them may cost a link.
+            common += np.maximum(sizes[at] - [len(sets[j]) for j in at], sizes[i] - len(sets[i]))
+            for j in at[100 * common >= percent * (sizes[at] + sizes[i] - common)]:
+                yield tuple(sorted((int(members["id"][i]), int(members["id"][j]))))
+
+
+def _across(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Compare the members of each run of rows with equal band, low and high."""
+    left = None
+    for batch in _then_none(batches):
+        parts = [b for b in (left, batch) if b is not None and len(b)]
+        if not parts:
+            continue
+        rows = parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+        key = np.stack([rows[c].to_numpy() for c in ("band", "low", "high")])
+        cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+        bounds = [0, *cuts.tolist(), len(rows)]
+        done = bounds if batch is None else bounds[:-1]
+        found = []
+        for a, b in zip(done[:-1], done[1:]):
+            some = rows.slice(a, b - a)
+            members = {c: some[c].to_numpy(zero_copy_only=False) for c in ("id", "component", "own", "n_shingles", "bits_a", "bits_b", "short_set")}
+            found.extend(_compared(members, percent))
+        left = None if batch is None else rows.slice(done[-1])
+        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
+def _then_none(items: Iterator) -> Iterator:
+    yield from items
+    yield None
+
+
+def _across_groups(rest: DataFrame, sets_of: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) within a bucket, but of different components, whose sets may
+    reach the threshold. Buckets are cut into blocks, and each pair of blocks is
+    compared in one place; only pairs that pass leave it."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    rest = rest.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rest = rest.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "component")
+    key = ["band", "low", "high"]
+    rows = rest.join(sets_of, "id").repartition(*key).sortWithinPartitions(*key)
+    return rows.mapInArrow(lambda b: _across(b, percent), "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs``, which
     has doc_id and text.
@@ -134,7 +202,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, n_shingles long, print_a long, print_b long, bits_a long, bits_b long, bands array<long>"
+    schema = "doc_id long, n_shingles long, print_a long, print_b long, bits_a long, bits_b long, bands array<long>, short_set binary"
     sketches = stored(docs.mapInArrow(lambda rows: _sketches(rows, width), schema), "sketches")
 
     # Equal sets are one node from here on, whatever their number.
@@ -163,22 +231,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = stored(placed.select("band", "id", "n", "component"), "placed")
     mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    rest = placed.join(mixed.where("least < most").select("band"), "band").join(short, "id")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    rest = rest.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    # Block pair (own, other) meets once: as rows of the one and as columns of the other.
-    rows = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    one, two = rows.where("own <= other").alias("one"), rows.where("other <= own").alias("two")
-    across = one.join(
-        two,
-        (F.col("one.band") == F.col("two.band"))
-        & (F.col("one.own") == F.col("two.other"))
-        & (F.col("one.other") == F.col("two.own"))
-        & (F.col("one.component") != F.col("two.component"))
-        & ((F.col("one.own") != F.col("two.own")) | (F.col("one.id") < F.col("two.id")))
-        & _alike("one", "two"),
-    ).select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b"))
-    across = stored(across.distinct().join(links, ["a", "b"], "left_anti"), "across")
+    rest = placed.join(mixed.where("least < most").select("band"), "band")
+    sets_of = sketches.select(F.col("doc_id").alias("id"), "n_shingles", "bits_a", "bits_b", "short_set")
+    across = stored(_across_groups(rest, sets_of, percent).distinct().join(links, ["a", "b"], "left_anti"), "across")
     links = links.union(stored(_links(across, docs, width, percent), "links"))
     groups = connected_components(links, "a", "b")
 

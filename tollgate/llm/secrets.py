@@ -32,6 +32,9 @@ SAMPLE = 5000
 #: Least log-likelihood ratio: a random string is e**12 times likelier.
 LEAST_RATIO = 12.0
 
+#: Weight of a character's own frequency beside the counts of what follows another.
+BACK_OFF = 5.0
+
 _FIRST, _CODES = 32, 95  # printable ASCII
 
 
@@ -75,19 +78,24 @@ def letter_pairs(words: DataFrame) -> DataFrame:
 
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of printable characters, from labelled
-    ``samples``: word, is_random. Pairs are smoothed by half a count. All ratios
-    are 0 when a label has no sample. At most 2 * 95 * 95 counts are collected.
+    ``samples``: word, is_random. A character that seldom or never follows another
+    counts by how common it is in its class. All ratios are 0 when a label has no
+    sample. At most 2 * 95 * 95 counts are collected.
     """
-    counts = {}
+    logs = {}
     for label in (True, False):
-        row = {r["pair"]: r["n"] for r in letter_pairs(samples.where(F.col("is_random") == label)).collect()}
-        total = [sum(row.get(a * _CODES + b, 0) for b in range(_CODES)) for a in range(_CODES)]
-        counts[label] = [
-            math.log((row.get(p, 0) + 0.5) / (total[p // _CODES] + 0.5 * _CODES)) for p in range(_CODES * _CODES)
-        ]
-        if not row:
+        pairs = {r["pair"]: r["n"] for r in letter_pairs(samples.where(F.col("is_random") == label)).collect()}
+        if not pairs:
             return [0.0] * (_CODES * _CODES)
-    return [a - b for a, b in zip(counts[True], counts[False])]
+        first, second = [0] * _CODES, [0.5] * _CODES
+        for pair, n in pairs.items():
+            first[pair // _CODES] += n
+            second[pair % _CODES] += n
+        logs[label] = [
+            math.log((pairs.get(a * _CODES + b, 0) + BACK_OFF * second[b] / sum(second)) / (first[a] + BACK_OFF))
+            for a in range(_CODES) for b in range(_CODES)
+        ]
+    return [a - b for a, b in zip(logs[True], logs[False])]
 
 
 def sample_words(docs: DataFrame, most: int = SAMPLE) -> DataFrame:

@@ -83,3 +83,12 @@ def test_greedy_load_order_matches_sequential_application(spark):
             loaded_sharing = [x for x in expect if expect[x][0] and ids.get(x, set()) & ids[b]]
             assert got[b]["blocked_by"] == min(loaded_sharing, key=lambda x: pos[x])
             assert first in loaded_sharing
+
+
+def test_neighbours_of_a_batch_delivered_many_times(spark):
+    from tollgate.operators.graph import neighbour_counts, shared_pairs
+
+    rows = spark.range(40 * 5000).selectExpr("string(id % 40) AS batch_id", "string(id div 40) AS transaction_id")
+    rows = rows.union(spark.createDataFrame([("x", "7"), ("x", "x1"), ("y", "x1"), ("z", "z1")], rows.schema))
+    got = dict(map(tuple, neighbour_counts(shared_pairs(rows)).collect()))
+    assert got == {**{str(k): 40 for k in range(40)}, "x": 41, "y": 1}

@@ -19,14 +19,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tollgate.session import Rounds, checkpoint
 
-# Ids held by more batches than this are treated as hubs when counting
-# neighbours, so no id ever yields all pairs of its holders.
-HUB_HOLDERS = 32
-
-
 def shared_pairs(rows: DataFrame, by: str = "batch_id", key: str = "transaction_id") -> DataFrame:
     """Distinct (batch, id) pairs of ids held by at least two batches, with
     the id's holder count ``_k``."""
@@ -35,14 +31,13 @@ def shared_pairs(rows: DataFrame, by: str = "batch_id", key: str = "transaction_
     return pairs.join(k, key)
 
 
-def components(pairs: DataFrame, by: str = "batch_id", key: str = "transaction_id",
-               max_rounds: int = 10_000) -> DataFrame:
+def components(pairs: DataFrame, by: str = "batch_id", key: str = "transaction_id") -> DataFrame:
     """Connected component label (smallest batch id) of every batch that
     shares an id, by min-label propagation."""
     labels = checkpoint(pairs.select(by).distinct().withColumn("label", F.col(by)))
     e = checkpoint(pairs.select(by, key))
     rounds = Rounds()
-    for _ in range(max_rounds):
+    while True:
         per_key = e.join(labels, by).groupBy(key).agg(F.min("label").alias("_kl"))
         new = rounds.keep(
             e.join(per_key, key).groupBy(by).agg(F.min("_kl").alias("_nl"))
@@ -54,55 +49,45 @@ def components(pairs: DataFrame, by: str = "batch_id", key: str = "transaction_i
         labels = new.drop("_chg")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("component labels did not settle")
     # The result outlives the loop: end its lineage in the shared folder.
     labels = checkpoint(labels)
     rounds.close()
     return labels
 
 
-def neighbour_counts(pairs: DataFrame, by: str = "batch_id", key: str = "transaction_id",
-                     hub_holders: int = HUB_HOLDERS) -> DataFrame:
+def numbered(df: DataFrame, order: list[str], into: str) -> DataFrame:
+    """``df`` with its rows numbered from 1 in ``order``. Sorted partitions are
+    numbered by themselves and offset by the sizes of those before them."""
+    rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
+    part, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
+    sizes = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    return (
+        rows.withColumn("_part", part).join(offsets, "_part")
+        .withColumn(into, F.col("_before") + place + 1).drop("_part", "_before", "_id")
+    )
+
+
+def neighbour_counts(pairs: DataFrame, by: str = "batch_id", key: str = "transaction_id") -> DataFrame:
     """Number of distinct other batches each batch shares an id with.
 
-    Ids held by at most ``hub_holders`` batches give their holder pairs
-    directly. Larger ids are hubs: a batch's hub neighbours are the union of
-    the holders of its hub ids, computed once per distinct set of hub ids, and
-    pair neighbours already in that union are not counted twice. Exact, with
-    no id ever expanded into all pairs of its holders.
+    Ids with the same holders count once. The holders of each are a bitmap over
+    numbered batches; a batch's neighbours are the bits of its ids' bitmaps
+    together. No id is expanded into pairs of its holders.
     """
-    light = pairs.where(F.col("_k") <= hub_holders).select(by, key)
-    heavy = pairs.where(F.col("_k") > hub_holders).select(by, key)
-    light_nb = (
-        light.alias("a").join(light.alias("b"), key)
-        .where(F.col(f"a.{by}") != F.col(f"b.{by}"))
-        .select(F.col(f"a.{by}").alias(by), F.col(f"b.{by}").alias("_nb"))
-        .distinct()
+    held = checkpoint(pairs.select(by, key).join(numbered(pairs.select(by).distinct(), [by], "_no"), by))
+    same = held.groupBy(key).agg(
+        F.count("_no").alias("_n"), F.bit_xor(F.xxhash64("_no")).alias("_x"), F.bit_xor(F.xxhash64("_no", F.lit(1))).alias("_y")
     )
-    sig = heavy.groupBy(by).agg(F.array_sort(F.collect_set(key)).alias("_sig"))
-    sig_members = (
-        sig.select("_sig").distinct()
-        .select("_sig", F.explode("_sig").alias(key))
-        .join(heavy, key)
-        .select("_sig", F.col(by).alias("_nb"))
-        .distinct()
-    )
-    sig_size = sig_members.groupBy("_sig").agg(F.count(F.lit(1)).alias("_hub_n"))
-    light_with_sig = light_nb.join(sig, by, "left")
-    only_light = light_with_sig.join(
-        sig_members, ["_sig", "_nb"], "left_anti"
-    ).groupBy(by).agg(F.count(F.lit(1)).alias("_light_n"))
-    batches = pairs.select(by).distinct()
-    return (
-        batches.join(sig.join(sig_size, "_sig"), by, "left")
-        .join(only_light, by, "left")
-        .select(
-            by,
-            (F.coalesce(F.col("_hub_n") - 1, F.lit(0)) + F.coalesce(F.col("_light_n"), F.lit(0)))
-            .cast("bigint").alias("degree"),
-        )
+    one = same.groupBy("_n", "_x", "_y").agg(F.min(key).alias(key)).select(key)
+    held = held.join(one, key)
+    maps = held.groupBy(key, F.bitmap_bucket_number("_no").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_no")).alias("_map")
     )
+    near = held.select(by, key).join(maps, key).groupBy(by, "_bucket").agg(F.bitmap_count(F.bitmap_or_agg("_map")).alias("_c"))
+    return near.groupBy(by).agg((F.sum("_c") - 1).cast("bigint").alias("degree"))
 
 
 def conflict_components(rows: DataFrame, by: str = "batch_id", key: str = "transaction_id") -> DataFrame:
@@ -119,7 +104,7 @@ def conflict_components(rows: DataFrame, by: str = "batch_id", key: str = "trans
 
 
 def greedy_load_order(eligible_rows: DataFrame, by: str = "batch_id", key: str = "transaction_id",
-                      order: str = "received_at", max_rounds: int = 100_000) -> DataFrame:
+                      order: str = "received_at") -> DataFrame:
     """Apply eligible batches one by one in (order, batch id) order: a batch
     loads unless it shares an id with a batch loaded before it.
 
@@ -139,7 +124,7 @@ def greedy_load_order(eligible_rows: DataFrame, by: str = "batch_id", key: str =
         .select(by, "_o", F.when(F.col("_linked"), "U").otherwise("L").alias("_st"))
     )
     rounds = Rounds()
-    for _ in range(max_rounds):
+    while True:
         ps = pairs.join(state.select(by, "_st"), by)
         per_key = ps.groupBy(key).agg(
             F.min(F.when(F.col("_st") != "B", F.col("_pos"))).alias("_first_open"),
@@ -167,8 +152,6 @@ def greedy_load_order(eligible_rows: DataFrame, by: str = "batch_id", key: str =
         state = new_state
         if undecided == 0:
             break
-    else:
-        raise RuntimeError("load order did not settle")
     state = checkpoint(state)
     rounds.close()
 
@@ -181,14 +164,7 @@ def greedy_load_order(eligible_rows: DataFrame, by: str = "batch_id", key: str =
         .select(by, F.col(f"_b.{by}").alias("blocked_by"))
     )
     loaded = state.where(F.col("_st") == "L").select(by, "_o")
-    # Load sequence: a global numbering of loaded batches in order. The
-    # sorted batches are numbered by zipWithIndex, which counts each sorted
-    # partition and offsets it, so no single task holds all batches.
-    seq = (
-        loaded.orderBy("_o", by).rdd.zipWithIndex()
-        .map(lambda ri: (ri[0][by], ri[1] + 1))
-        .toDF(f"{by} string, load_seq bigint")
-    )
+    seq = numbered(loaded, ["_o", by], "load_seq").select(by, "load_seq")
     return (
         state.join(blocker, by, "left").join(seq, by, "left")
         .select(by, (F.col("_st") == "L").alias("loaded"), "blocked_by", "load_seq")

@@ -69,13 +69,14 @@ def key_facts(per_key: DataFrame, target_keys: DataFrame, key: str, order_cols:
     ``order_cols``, how many holders it has, and whether the target holds it.
 
     ``min`` and ``count`` are partial aggregates, so a key held by very many
-    holders is reduced map-side; the target is joined once per distinct key,
-    reading only its key column.
+    holders is reduced map-side. The target's key column is only filtered by the
+    keys at hand; what is left is made distinct.
     """
     facts = per_key.groupBy(key).agg(
         F.min(F.struct(*order_cols)).alias("_first"), F.count(F.lit(1)).alias("_holders")
     )
-    held = target_keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_in_target", F.lit(True))
+    held = target_keys.select(key).join(per_key.select(key), key, "left_semi")
+    held = held.distinct().withColumn("_in_target", F.lit(True))
     return facts.join(held, key, "left").withColumn("_in_target", F.coalesce("_in_target", F.lit(False)))
 
 

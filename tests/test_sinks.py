@@ -35,3 +35,28 @@ def test_run_tables_replace_their_own_part(spark, tmp_path):
     # The replay of r1 replaced all of r1, including the route it no longer
     # writes; r2 is untouched.
     assert got == [("r1", "failed", 3), ("r2", "failed", 20), ("r2", "success", 10)]
+
+
+def test_replay_that_writes_nothing_clears_the_run(spark, tmp_out):
+    df = spark.createDataFrame([("a",), ("b",)], "transaction_id string")
+    tables.write_run(df, f"{tmp_out}/t", "007")
+    tables.write_run(df, f"{tmp_out}/t", "8")
+    tables.write_run(df.limit(0), f"{tmp_out}/t", "8")
+    rows = tables.read_runs(spark, f"{tmp_out}/t", keep_part=True).collect()
+    assert sorted(map(tuple, rows)) == [("a", "007"), ("b", "007")]
+
+
+def test_run_times_are_utc_whatever_the_clock_is_set_to(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from tollgate.operators.shape import stamp
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        row = stamp(spark.range(1), dt.datetime(2026, 3, 4, 10)).selectExpr("string(ingestion_timestamp) AS t").first()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert row.t == "2026-03-04 10:00:00"

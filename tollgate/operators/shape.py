@@ -52,15 +52,16 @@ def coerce(df: DataFrame, types: dict[str, str] | None = None,
     )
 
 
-def run_name(run_time: dt.datetime, suffix: str = "sales-validation") -> str:
-    """Label of a run: its start time to the second, then a fixed suffix."""
-    return run_time.strftime("%Y%m%d-%H%M%S") + "-" + suffix
+def moment(at: dt.datetime) -> Column:
+    """A timestamp literal; a time without zone is UTC, whatever zone the
+    driver's clock is set to."""
+    return F.lit(at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
 def tag_batches(df: DataFrame, run_time: dt.datetime, asset: str = "sales_data",
                 batch_col: str = "batch_id") -> DataFrame:
     """Label rows with the data asset, their batch and the run's name and time."""
-    rt = F.lit(run_time).cast("timestamp")
+    rt = moment(run_time)
     return df.withColumns(
         {
             "asset": F.lit(asset),
@@ -80,7 +81,7 @@ def capture_time() -> dt.datetime:
 def stamp(df: DataFrame, at: dt.datetime | None = None, column: str = INGESTION_COLUMN) -> DataFrame:
     """Add or overwrite the load time with one value for the whole run."""
     at = at or capture_time()
-    return df.withColumn(column, F.lit(at).cast("timestamp"))
+    return df.withColumn(column, moment(at))
 
 
 def conform(df: DataFrame, contract: Contract, keep: tuple[str, ...] = (),

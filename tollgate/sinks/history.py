@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tollgate.operators.shape import moment
 from tollgate.sinks import tables
 
 HISTORY_SCHEMA = T.StructType(
@@ -51,7 +52,7 @@ class HistoryStore:
         tagged = results.withColumns(
             {
                 "run_id": F.lit(run_id),
-                "run_time": F.lit(run_time).cast("timestamp"),
+                "run_time": moment(run_time),
                 "asset": F.lit(asset),
                 "suite": F.lit(suite),
             }

@@ -1,8 +1,7 @@
 """Run-partitioned Parquet tables.
 
-Every sink of a run writes only its own partition, with dynamic partition
-overwrite: a replay of the same run replaces exactly what that run wrote
-before and never touches another run's rows. Readers drop the partition
+Every sink of a run overwrites only its own partition: a replay of the same run
+replaces exactly what that run wrote before and never touches another run's rows. Readers drop the partition
 column unless they ask for it.
 """
 
@@ -10,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 PART = "run_part"
@@ -18,22 +18,10 @@ PART = "run_part"
 def write_run(df: DataFrame, path: str, run_id: str, extra_partitions: tuple[str, ...] = ()) -> None:
     """Replace run ``run_id``'s part of the table at ``path`` with ``df``.
 
-    A run's part is one folder. Without further partitions it is written by
-    dynamic partition overwrite, which commits the run's folder as a whole,
-    so readers never see half a run. With further partitions (an archive
-    split by route) the run's own folder is overwritten as a whole, so a
-    replay also drops sub-parts it no longer writes; a crash mid-write leaves
-    only that run to replay.
+    A run's part is one folder, overwritten as a whole: a replay also drops
+    what it no longer writes, and one that writes nothing leaves the part empty.
+    A crash mid-write leaves only that run to replay.
     """
-    if not extra_partitions:
-        (
-            df.withColumn(PART, F.lit(run_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PART)
-            .parquet(path)
-        )
-        return
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -55,7 +43,12 @@ def read_runs(spark: SparkSession, path: str, schema=None, keep_part: bool = Fal
     ``exclude_run`` leaves one run's part out (pruned at the folder level)."""
     try:
         df = spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
+        # Run ids are text, also those that look like numbers.
+        kinds = T.StructType([T.StructField(f.name, T.StringType()) if f.name == PART else f for f in df.schema])
+        df = spark.read.schema(kinds).option("basePath", path).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         # Nothing written yet (or only empty runs, which leave no files).
         if schema is None:
             raise

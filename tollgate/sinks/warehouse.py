@@ -12,11 +12,13 @@ Two back ends share the same contract:
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.operators.shape import moment
 from tollgate.contract import Contract
 from tollgate.sinks import tables
 
@@ -140,7 +142,7 @@ class JdbcWarehouse:
         """Append a run's rows: written in parallel to a run-named staging
         table, then moved into the target in one transaction, so constraint
         errors or a crash leave no batch partly loaded."""
-        stage = f"{self.table}_stage_{''.join(ch for ch in run_id if ch.isalnum())}"[:120]
+        stage = f"{self.table}_stage_{hashlib.sha256(run_id.encode()).hexdigest()[:24]}"
         try:
             self._execute(f"DROP TABLE {stage}")
         except Exception:
@@ -191,7 +193,7 @@ def merge_latest(base: DataFrame, incoming: DataFrame, contract: Contract, run_t
     updated = latest.select(
         *keys,
         *[F.col(f"_l.{v}").alias(v) for v in values],
-        *[F.lit(run_time).cast("timestamp").alias(s) for s in stamp_cols],
+        *[moment(run_time).alias(s) for s in stamp_cols],
     )
     kept = base.select(*contract.names).join(updated.select(*keys), keys, "left_anti")
     return kept.unionByName(updated.select(*contract.names))

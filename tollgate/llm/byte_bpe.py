@@ -24,18 +24,17 @@ from tollgate.llm.pieces import PieceEncoder, in_chunks
 from tollgate.llm.text_columns import whole
 
 #: Tree nodes that are worked on together.
-TOGETHER = 1 << 21
+TOGETHER = 1 << 18
 
 _NONE = np.iinfo(np.int64).max
 
 
 class ByteBPE:
-    """Encoder and decoder for one rank file: lines of base64 bytes and rank."""
+    """Encoder for one rank file: lines of base64 bytes and rank."""
 
     def __init__(self, rank_file: bytes):
         pairs = [line.split() for line in rank_file.splitlines() if line]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self.texts = PieceEncoder(self.encode_pieces)
         merges = {
@@ -126,9 +125,6 @@ class ByteBPE:
         """Token ids of each text."""
         return self.texts.encode_texts(texts)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def _codec(rank_file: bytes) -> ByteBPE:
@@ -136,6 +132,13 @@ def _codec(rank_file: bytes) -> ByteBPE:
     return ByteBPE(rank_file)
 
 
+@lru_cache(maxsize=2)
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each token id."""
+    pairs = [line.split() for line in rank_file.splitlines() if line]
+    return {int(rank): base64.b64decode(token) for token, rank in pairs}
+
+
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text in place of the text column.
 
@@ -166,9 +169,11 @@ def decode(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", into: str
         ranks = tokens.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        token = _tokens(ranks.value).__getitem__
         for batch in batches:
-            out = [codec.decode(x.values.to_pylist()) if x.is_valid else b"" for x in batch.column(place)]
+            lists = batch.column(place).fill_null([])
+            offsets, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
+            out = [b"".join(map(token, ids[a:b].tolist())) for a, b in zip(offsets[:-1], offsets[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], names=names)
 
     tokens = tokens.drop(into)

@@ -74,10 +74,13 @@ def _measures(text: Column) -> Column:
 def with_measures(docs: DataFrame, text: str = "text", into: str = "measures") -> DataFrame:
     """``docs`` with a struct of the five measures and base_failed: fewer than
     ten words, or over a fifth of them inside repeated windows."""
-    docs = docs.withColumn(into, _measures(whole(text)))
-    n, repeated = F.col(f"{into}.n_words"), F.col(f"{into}.n_repeat_words")
-    failed = (n < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * n)
-    return docs.withColumn(into, F.col(into).withField("base_failed", failed))
+
+    def judged(m: Column) -> Column:
+        failed = (m["n_words"] < LEAST_WORDS) | (100 * m["n_repeat_words"] > MOST_REPEATED_PERCENT * m["n_words"])
+        return m.withField("base_failed", failed)
+
+    # One expression, so that a filter on the verdict measures each text once.
+    return docs.withColumn(into, let(_measures(whole(text)), judged))
 
 
 def host_verdicts(judged: DataFrame, host: str, failed: str) -> DataFrame:

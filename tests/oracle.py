@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = (
-    "sales_feed", "delivery_files", "delivery_lines", "warehouse_sales", "validation_runs",
+    "sales_feed", "delivery_files", "delivery_lines", "warehouse_sales", "validation_runs", "run_sources",
     "suite_rules", "target_columns", "lineitem", "documents", "events", "customer", "orders",
 )
 

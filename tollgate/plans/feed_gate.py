@@ -145,14 +145,18 @@ def archive_routing(spark: SparkSession, root: str, run_id: str | None = None) -
     return arch.select("run_id", "route", "row_id", "batch_id", *SALE_COLUMNS)
 
 
+def decided_outcomes(cat: Catalog) -> DataFrame:
+    """The outcome of every feed batch, for reports: no sink is written."""
+    return gate.feed_outcomes(
+        shape.coerce(cat.feed()), cat.suite, cat.contract, cat.warehouse().select("transaction_id"))
+
+
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and money a run loaded, per product category."""
-    run = feed_run(spark, root)
-    loaded_batches = run.outcomes.where(F.col("status") == "loaded").select("batch_id")
+    """Rows and money a run loads, per product category."""
+    cat = Catalog(spark, root)
+    loaded_batches = decided_outcomes(cat).where(F.col("status") == "loaded").select("batch_id")
     rows = shape.conform(
-        shape.coerce(run.catalog.feed()).join(loaded_batches, "batch_id", "left_semi"),
-        run.catalog.contract, keep=("batch_id",),
-    )
+        shape.coerce(cat.feed()).join(loaded_batches, "batch_id", "left_semi"), cat.contract, keep=("batch_id",))
     return rows.groupBy("product_category").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_loaded"),
         F.countDistinct("batch_id").cast("bigint").alias("batches"),
@@ -164,7 +168,7 @@ def load_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     """A run's batches and rows by outcome status and reason."""
-    out = feed_run(spark, root).outcomes
+    out = decided_outcomes(Catalog(spark, root))
     grouped = out.groupBy("status", "reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("batches"),
         F.sum("row_count").cast("bigint").alias("n_rows"),
@@ -186,12 +190,21 @@ def batch_gate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def quarantine_rows(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """The delivered rows behind failed rules as a run keeps them in the
+    quarantine table, untyped, for senders to fix and resend."""
+    run_id = run_id or new_run_id(shape.capture_time())
+    kept = checks.quarantine(spark, root, session.job_dir(spark, "quarantine"), run_id)
+    return kept.select(F.lit(run_id).alias("run_id"), "row_id", "batch_id", "source_system", "received_at",
+                       *SALE_COLUMNS, "failed_rules")
+
+
 def source_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per sending system of the feed: batches loaded, rejected and in error,
     rows delivered and loaded, and the share of batches loaded."""
-    run = feed_run(spark, root)
-    systems = run.catalog.feed().groupBy("batch_id").agg(F.max("source_system").alias("source_system"))
-    out = run.outcomes.join(systems, "batch_id")
+    cat = Catalog(spark, root)
+    systems = cat.feed().groupBy("batch_id").agg(F.max("source_system").alias("source_system"))
+    out = decided_outcomes(cat).join(systems, "batch_id")
     return out.groupBy("source_system").agg(
         F.count(F.lit(1)).cast("bigint").alias("batches"),
         F.count_if(F.col("status") == "loaded").cast("bigint").alias("loaded"),

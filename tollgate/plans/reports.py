@@ -6,10 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tollgate import session
 from tollgate.operators import history as hist
 from tollgate.operators import shape, validate
+from tollgate.plans import checks
 from tollgate.plans.feed_gate import new_run_id
 from tollgate.schema import ASSET
 from tollgate.sinks.history import HistoryStore
@@ -51,6 +53,26 @@ def batch_label_collisions(spark: SparkSession, root: str) -> DataFrame:
     return hist.batch_label_collisions(Catalog(spark, root).history())
 
 
+def rule_trend_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly failure rate of each rule per sending system, beside that of the
+    week before, over the stored history and the feed: shows a sender getting
+    worse. A batch belongs to the sender and week of its first row; a stored run
+    without a known sender counts under null."""
+    cat = Catalog(spark, root)
+    stored = hist.flatten(cat.history()).join(cat.table("run_sources"), "run_id", "left").select(
+        "asset", "source_system", "rule_id", "success", F.col("run_time").alias("at"))
+    first = cat.feed().groupBy("batch_id").agg(F.min(F.struct("received_at", "row_id", "source_system")).alias("first"))
+    current = checks.suite_results(spark, root).join(first, "batch_id").select(
+        F.lit(ASSET).alias("asset"), "first.source_system", "rule_id", "success", F.col("first.received_at").alias("at"))
+    weekly = stored.unionByName(current).groupBy(
+        "asset", "source_system", "rule_id", F.to_date(F.date_trunc("week", "at")).alias("week_start")
+    ).agg(F.count("rule_id").alias("evaluations"), F.count_if(~F.col("success")).alias("failures"))
+    weekly = weekly.withColumn("failure_rate", F.col("failures") / F.col("evaluations"))
+    weeks = Window.partitionBy("asset", "source_system", "rule_id").orderBy("week_start")
+    follows = F.lag("week_start").over(weeks) == F.date_sub("week_start", 7)
+    return weekly.withColumn("previous_rate", F.when(follows, F.lag("failure_rate").over(weeks)))
+
+
 def publish_quality_report(history: DataFrame, path: str) -> None:
     """Write the report's index and per-rule detail as report tables, the
     detail partitioned by day of run so each run's page is one folder read."""
@@ -200,3 +222,27 @@ SELECT run_id, run_name, run_time, asset, batch_id, run_success,
        r.observed_value AS observed_value
 FROM u ORDER BY run_time DESC, run_id, rule_id
 """
+
+# What rule_trend_by_source returns.
+RULE_TREND_BY_SOURCE_SQL = f"""
+WITH first_rows AS (
+  SELECT batch_id, source_system, received_at FROM sales_feed
+  QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY received_at, row_id) = 1
+),
+evaluated AS (
+  SELECT f.asset, s.source_system, f.rule_id, f.success, f.run_time::TIMESTAMP AS evaluated_at
+  FROM ({FLAT_RESULTS_SQL}) f LEFT JOIN run_sources s ON s.run_id = f.run_id
+  UNION ALL
+  SELECT 'sales_data', b.source_system, r.rule_id, r.success, b.received_at::TIMESTAMP
+  FROM ({checks.SUITE_RESULTS_SQL}) r JOIN first_rows b ON b.batch_id = r.batch_id
+),
+weekly AS (
+  SELECT asset, source_system, rule_id, date_trunc('week', evaluated_at)::DATE AS week_start,
+         count(*)::BIGINT AS evaluations, count(*) FILTER (WHERE NOT success)::BIGINT AS failures
+  FROM evaluated GROUP BY ALL
+)
+SELECT w.*, w.failures / w.evaluations AS failure_rate, p.failures / p.evaluations AS previous_rate
+FROM weekly w LEFT JOIN weekly p
+  ON p.asset IS NOT DISTINCT FROM w.asset AND p.source_system IS NOT DISTINCT FROM w.source_system
+ AND p.rule_id = w.rule_id AND p.week_start = w.week_start - 7
+"""

@@ -3,9 +3,10 @@
 A ledger table records every handled file and the keys of files that reached
 the key check, one partition per run. A run takes the in-scope files missing
 from the ledger, gates them with the earlier runs' keys counting as already
-taken, writes its sinks and then its ledger part. A run stopped before its
-ledger part is written is simply repeated: every sink it wrote is replaced by
-run id, so nothing is loaded twice, and the union of all runs equals one full
+taken, writes its sinks and then its ledger part. Before the first sink it
+notes its id, time and files. The next run first repeats a run that stopped
+before its ledger part, with the noted id and files: every sink it wrote is
+replaced, so nothing is loaded twice, and the union of all runs equals one full
 run over all files.
 """
 
@@ -24,17 +25,43 @@ from tollgate.rules import Suite
 from tollgate.sinks import tables
 
 
+#: A started run's files; its time as text in ISO form, UTC.
+STARTED_SCHEMA = "file_name string, run_id string, run_time string"
+
+
+def start_run(files: DataFrame, ledger: str, run_id: str, run_time: dt.datetime) -> None:
+    """Note the files that a run is about to handle."""
+    noted = files.select(BY, F.lit(run_id).alias("run_id"), F.lit(run_time.isoformat()).alias("run_time"))
+    tables.write_run(noted, f"{ledger}-started", run_id)
+
+
 def ingest_waiting(spark: SparkSession, files: DataFrame, lines: DataFrame, suite: Suite,
                    contract: Contract, sinks: Sinks, ledger: str, run_id: str,
                    run_time: dt.datetime) -> DataFrame:
-    """Handle the waiting files of the landing zone as one run and record them.
-    Returns this run's outcomes (no rows when nothing waits)."""
+    """Finish a run that stopped earlier, if there is one, then handle the files
+    still waiting as run ``run_id`` and record them. Returns the outcomes of
+    both (no rows when nothing waits)."""
+
+    def handle(todo: DataFrame, run_id: str, run_time: dt.datetime) -> DataFrame:
+        earlier = tables.read_runs(spark, ledger, schema=LEDGER_SCHEMA, exclude_run=run_id) \
+            .where(F.col("transaction_id").isNotNull()).select("transaction_id")
+        todo_lines = lines.join(todo.select(BY), BY, "left_semi")
+        return run_landing_gate(spark, todo, todo_lines, suite, contract, sinks, run_id, run_time,
+                                earlier_keys=earlier, ledger=ledger)
+
+    started = tables.read_runs(spark, f"{ledger}-started", schema=STARTED_SCHEMA)
+    stopped = started.join(waiting_files(spark, files, ledger).select(BY), BY, "left_semi")
+    finished = None
+    # Runs follow each other, so at most the last one has stopped midway.
+    for run in stopped.select("run_time", "run_id").distinct().orderBy("run_time", "run_id").collect():
+        own = started.where(F.col("run_id") == run["run_id"]).select(BY)
+        todo = session.checkpoint(files.join(own, BY, "left_semi"))
+        done = handle(todo, run["run_id"], dt.datetime.fromisoformat(run["run_time"]))
+        finished = done if finished is None else finished.unionByName(done)
     todo = session.checkpoint(waiting_files(spark, files, ledger))
-    earlier = tables.read_runs(spark, ledger, schema=LEDGER_SCHEMA, exclude_run=run_id) \
-        .where(F.col("transaction_id").isNotNull()).select("transaction_id")
-    todo_lines = lines.join(todo.select(BY), BY, "left_semi")
-    return run_landing_gate(spark, todo, todo_lines, suite, contract, sinks, run_id, run_time,
-                            earlier_keys=earlier, ledger=ledger)
+    start_run(todo, ledger, run_id, run_time)
+    outcomes = handle(todo, run_id, run_time)
+    return outcomes if finished is None else finished.unionByName(outcomes)
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, suite: Suite, contract: Contract,

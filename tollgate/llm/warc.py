@@ -185,7 +185,8 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string())] + [("payload", pa.binary())] * payloads)
     manifest = spark.read.schema("name string, records long, bytes long").parquet(f"{path}/manifest")
-    names = manifest.select("name").repartition("name")
+    # A given number of partitions keeps adaptive execution from reading all files in one task.
+    names = manifest.select("name").repartition(max(1, manifest.count()))
     return names.mapInArrow(lambda b: _read(b, path, payloads, schema), _PAGES + ", payload binary" * payloads)
 
 

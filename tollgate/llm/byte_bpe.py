@@ -139,46 +139,66 @@ def _tokens(rank_file: bytes) -> dict[int, bytes]:
     return {int(rank): base64.b64decode(token) for token, rank in pairs}
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids") -> DataFrame:
+def _encoded(batches: Iterator[pa.RecordBatch], rank_file: bytes, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Batches with token ids in place of the texts in their last column, cut into
+    smaller ones."""
+    codec = _codec(rank_file)
+    for batch in batches:
+        at = 0
+        for some in in_chunks(batch.column(batch.num_columns - 1)):
+            rest = batch.slice(at, len(some)).columns[:-1]
+            at += len(some)
+            yield pa.RecordBatch.from_arrays([*rest, codec.encode_texts(some)], names=names)
+
+
+def _decoded(
+    batches: Iterator[pa.RecordBatch], rank_file: bytes, place: int, names: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """Batches with one more column: the bytes of the token ids in column ``place``."""
+    token = _tokens(rank_file).__getitem__
+    for batch in batches:
+        lists = batch.column(place).fill_null([])
+        offsets, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
+        out = [b"".join(map(token, ids[a:b].tolist())) for a, b in zip(offsets[:-1], offsets[1:])]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], names=names)
+
+
+def _rank_file(spark: SparkSession, path: str):
+    """The rank file, read once, here, and sent to the workers."""
+    with open(path, "rb") as f:
+        return spark.sparkContext.broadcast(f.read())
+
+
+def encode(
+    docs: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids", decoded: str | None = None
+) -> DataFrame:
     """``docs`` with the token ids of each whole text in place of the text column.
 
-    A null or empty text has none. No special tokens are recognised or added. The
-    rank file is read once, here, and sent to the workers.
+    A null or empty text has none. No special tokens are recognised or added. With
+    ``decoded``, a column of that name holds the bytes that the ids stand for; both
+    steps then share one worker process per task.
     """
-    with open(ranks_path, "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
-        for batch in batches:
-            at, texts = 0, batch.column(batch.num_columns - 1)
-            for some in in_chunks(texts):
-                rest = batch.slice(at, len(some)).columns[:-1]
-                at += len(some)
-                yield pa.RecordBatch.from_arrays([*rest, codec.encode_texts(some)], names=names)
-
-    rest = [c for c in docs.columns if c not in (text, into)]
+    ranks = _rank_file(docs.sparkSession, ranks_path)
+    rest = [c for c in docs.columns if c not in (text, into, decoded)]
     names = [*rest, into]
     kept = docs.select(*(F.col(f"`{c}`") for c in rest), whole(F.col(f"`{text}`")).alias(text))
-    return kept.mapInArrow(run, kept.drop(text).withColumn(into, F.lit(None).cast("array<int>")).schema)
+    schema = kept.drop(text).withColumn(into, F.lit(None).cast("array<int>")).schema
+    if decoded is None:
+        return kept.mapInArrow(lambda rows: _encoded(rows, ranks.value, names), schema)
 
+    def there_and_back(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decoded(_encoded(rows, ranks.value, names), ranks.value, len(rest), [*names, decoded])
 
-def decode(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
-    """``tokens`` with the bytes that its ids stand for; null ids give none."""
-    with open(ranks_path, "rb") as f:
-        ranks = tokens.sparkSession.sparkContext.broadcast(f.read())
+    return kept.mapInArrow(there_and_back, schema.add(decoded, "binary"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _tokens(ranks.value).__getitem__
-        for batch in batches:
-            lists = batch.column(place).fill_null([])
-            offsets, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
-            out = [b"".join(map(token, ids[a:b].tolist())) for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], names=names)
 
+def decode(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
+    """``tokens`` with the bytes that its ids stand for; null ids give none."""
+    ranks = _rank_file(tokens.sparkSession, ranks_path)
     tokens = tokens.drop(into)
     place, names = tokens.columns.index(ids), [*tokens.columns, into]
-    return tokens.mapInArrow(run, tokens.withColumn(into, F.lit(None).cast("binary")).schema)
+    schema = tokens.withColumn(into, F.lit(None).cast("binary")).schema
+    return tokens.mapInArrow(lambda rows: _decoded(rows, ranks.value, place, names), schema)
 
 
 def encoded_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -192,7 +212,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     bytes that they decode to."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return decode(encode(docs, path), path).select(
+    return encode(docs, path, decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

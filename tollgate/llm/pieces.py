@@ -121,8 +121,8 @@ def in_chunks(texts: pa.Array) -> Iterator[list[str]]:
     """The texts in order, null ones empty, in lists of about CHUNK_CHARS
     characters or one longer text."""
     some, chars = [], 0
-    for text in texts.to_pylist():
-        some.append(text or "")
+    for text in texts:
+        some.append(text.as_py() or "")
         chars += len(some[-1])
         if chars >= CHUNK_CHARS:
             yield some

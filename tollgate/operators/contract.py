@@ -44,6 +44,11 @@ def bad_number_expr(contract: Contract) -> Column:
     return cond
 
 
+def refused_expr(contract: Contract) -> Column:
+    """True when the target would refuse the row for any of these reasons."""
+    return too_long_expr(contract) | null_required_expr(contract) | bad_number_expr(contract)
+
+
 def contract_metrics(contract: Contract) -> list[Metric]:
     """Per-batch breach counts, to ride along in the suite's aggregation."""
     return [

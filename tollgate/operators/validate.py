@@ -232,9 +232,8 @@ def validate(df: DataFrame, suite: Suite, by: str | list[str] = "batch_id") -> D
     return rule_results(batch_metrics(df, suite, by), suite, by)
 
 
-def row_violations(df: DataFrame, suite: Suite, by: str = "batch_id",
-                   row_key: str = "row_id") -> DataFrame:
-    """Rows breaking at least one row-level rule, with the broken rule ids.
+def with_failed_rules(df: DataFrame, suite: Suite, by: str = "batch_id") -> DataFrame:
+    """Every row with the ids of the row-level rules it breaks, ascending.
 
     Uniqueness needs the group count: repeated (batch, value) pairs are found by
     an aggregation and joined back, so no group is ever gathered in one task.
@@ -272,7 +271,11 @@ def row_violations(df: DataFrame, suite: Suite, by: str = "batch_id",
             cond = v.isNotNull() & ~F.isnan(v) & cond
         flags.append(F.when(F.coalesce(cond, F.lit(False)), F.lit(r.rule_id)))
     failed = F.array_sort(F.array_distinct(F.filter(F.array(*flags), lambda x: x.isNotNull())))
-    return (
-        joined.select(F.col(row_key), F.col(by), failed.alias("failed_rules"), *[c for c in df.columns if c not in (row_key, by)])
-        .where(F.size("failed_rules") > 0)
-    )
+    return joined.select(*df.columns, failed.alias("failed_rules"))
+
+
+def row_violations(df: DataFrame, suite: Suite, by: str = "batch_id",
+                   row_key: str = "row_id") -> DataFrame:
+    """Rows breaking at least one row-level rule, with the broken rule ids."""
+    rest = [c for c in df.columns if c not in (row_key, by)]
+    return with_failed_rules(df, suite, by).select(row_key, by, "failed_rules", *rest).where(F.size("failed_rules") > 0)

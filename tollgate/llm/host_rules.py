@@ -128,7 +128,8 @@ def good_documents(docs: DataFrame, host: str = "source", text: str = "text") ->
     own = [F.col(f"row.`{c}`") for c in docs.columns]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     rows = rows.withColumn("text", F.col(f"row.`{text}`")).withColumn("host", F.col(f"row.`{host}`"))
-    measured = with_measures(rows).withColumn("failed", F.col("measures.base_failed"))
+    # Stored, so that the hosts' verdicts and the filter don't measure texts again.
+    measured = stored(with_measures(rows).select("row", "host", F.col("measures.base_failed").alias("failed")), "measured")
     rejected = host_verdicts(measured, "host", "failed").where("rejected").select(F.col("host").alias("of"))
     passed = measured.where(~F.col("failed")).select("row", "host")
     return passed.join(rejected, F.col("host").eqNullSafe(F.col("of")), "left_anti").select(*own)

@@ -3,7 +3,8 @@ reaches a threshold, and the groups that such links form.
 
 Candidates come from one-permutation MinHash: the hash range is cut into bins,
 the smallest hash of each bin is kept, and empty bins borrow from a bin chosen
-by a hash of their own until a filled one is met. Bins are joined into bands;
+by a hash of their own until a filled one is met. Bins of very small sets that meet
+none take the set's smallest value by a hash of their own. Bins are joined into bands;
 documents that agree on a band share a bucket. Within a bucket, candidates form
 a star around its smallest document, so a bucket of n documents gives n - 1 of
 them. Links between members that the stars left apart are looked for in a second
@@ -24,13 +25,17 @@ from tollgate.llm.components import connected_components
 from tollgate.llm.shingles import mix, shingle_sets
 from tollgate.llm.stored import stored
 
-#: 32 bands of 4 bins miss a pair of similarity 0.75 about once in 200,000 times.
+#: 32 bands of 4 bins miss a pair of similarity 0.75 about once in 200,000 times;
+#: one of 3 and 4 shingles, which can fall into one bin, a few times in 100,000.
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 _BIN_BITS = BINS.bit_length() - 1
 #: Pairs of similarity 0.75 differ in 16 of 128 sketch bits on average, with a
 #: standard deviation of 3.7; six deviations more are let through.
 MOST_BITS_APART = 38
+#: In sets of up to so many shingles one shingle can fill many bins, so their bits
+#: vary more and rule no pair out.
+FEW = 16
 #: Members of one bucket that are compared with each other in one task.
 BLOCK = 512
 
@@ -60,9 +65,11 @@ def bin_minima(shingles: np.ndarray) -> np.ndarray:
         asked = _ASKS[empty, k]
         source[empty] = asked
         empty = empty[~filled[asked]]
-    # A set of one shingle can leave bins that met no filled one.
-    source[empty] = np.flatnonzero(filled)[0]
-    return value[source]
+    out = value[source]
+    if len(empty):
+        with np.errstate(over="ignore"):
+            out[empty] = shingles[mix(shingles ^ _SALTS[empty, None]).argmin(axis=1)]
+    return out
 
 
 _SKETCH = pa.schema([
@@ -122,7 +129,7 @@ def _alike(one: str, two: str):
     apart = F.bit_count(F.col(f"{one}.bits_a").bitwiseXOR(F.col(f"{two}.bits_a"))) + F.bit_count(
         F.col(f"{one}.bits_b").bitwiseXOR(F.col(f"{two}.bits_b"))
     )
-    return apart <= MOST_BITS_APART
+    return (apart <= MOST_BITS_APART) | (F.least(f"{one}.n_shingles", f"{two}.n_shingles") <= FEW)
 
 
 def _compared(members: dict[str, np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -136,7 +143,8 @@ def _compared(members: dict[str, np.ndarray], percent: int) -> Iterator[tuple[in
     for i in rows:
         others = slice(i + 1, None) if one_block else slice(None)
         apart = sum(np.bitwise_count(members[c][others] ^ members[c][i]).astype(np.int64) for c in ("bits_a", "bits_b"))
-        near = (apart <= MOST_BITS_APART) & (members["component"][others] != members["component"][i])
+        near = (apart <= MOST_BITS_APART) | (np.minimum(sizes[others], sizes[i]) <= FEW)
+        near &= members["component"][others] != members["component"][i]
         near &= 100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])
         if not one_block:
             near &= members["own"] != members["own"][i]
@@ -210,10 +218,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     sets = sketches.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("id"))
     sets = stored(sets.where("id is not null"), "sets")
     nodes = sets.join(sketches, [F.col("id") == F.col("doc_id"), *(sets[c] == sketches[c] for c in prints)]).select(
-        "id", "bits_a", "bits_b", "bands"
+        "id", sets["n_shingles"], "bits_a", "bits_b", "bands"
     )
     nodes = stored(nodes, "nodes")
-    short = nodes.select("id", "bits_a", "bits_b")
+    short = nodes.select("id", "n_shingles", "bits_a", "bits_b")
 
     in_band = nodes.select("id", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.min("id").alias("centre"), F.count("id").alias("n")).where("n > 1")

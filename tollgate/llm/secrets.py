@@ -2,8 +2,8 @@
 hexadecimal strings, and other strings that look random.
 
 The first three kinds are patterns. For the last, two character Markov models
-are compared: one of random strings, trained on the secrets that the patterns
-found, and one of ordinary identifiers, trained on the other words of the same
+are compared: one of random strings, trained on secrets that the patterns found
+anywhere, and one of ordinary identifiers, trained on the other words of some
 texts. A word is a secret when the first explains it far better.
 """
 
@@ -27,8 +27,10 @@ SHORTEST_VALUE = 8
 #: Words that may be random strings: with a letter and a digit, 16 characters or more.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
 IDENTIFIER = r"[A-Za-z0-9+/_=-]{4,}"
-#: Documents that the Markov models are trained on, at most.
+#: Documents whose ordinary identifiers a Markov model is trained on, at most.
 SAMPLE = 5000
+#: Secrets found by pattern that the other one is trained on, at most.
+FOUND = 20_000
 #: Least log-likelihood ratio: a random string is e**12 times likelier.
 LEAST_RATIO = 12.0
 
@@ -98,12 +100,14 @@ def train_ratios(samples: DataFrame) -> list[float]:
     return [a - b for a, b in zip(logs[True], logs[False])]
 
 
-def sample_words(docs: DataFrame, most: int = SAMPLE) -> DataFrame:
-    """Labelled words of the ``most`` documents whose ids hash lowest: values
-    that the patterns found are random, other identifiers are not."""
+def sample_words(docs: DataFrame, most: int = SAMPLE, most_found: int = FOUND) -> DataFrame:
+    """Labelled words. Random are values that the patterns found, ``most_found`` of
+    those in all documents, as secrets may be rare. Not random are the other
+    identifiers of the ``most`` documents whose ids hash lowest."""
+    found = docs.select("doc_id", F.explode(_by_pattern(whole("text"))).alias("s")).select("doc_id", F.col("s.value").alias("word"))
+    random = found.orderBy(F.xxhash64("doc_id", "word"), "doc_id", "word").limit(most_found).select("word")
     ids = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", whole("text").alias("text")).join(ids, "doc_id", "left_semi")
-    random = texts.select(F.explode(_by_pattern(F.col("text"))).alias("s")).select(F.col("s.value").alias("word"))
     rest = F.regexp_replace(F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), ACCESS, " "), HEX, " ")
     plain = texts.select(F.explode(F.regexp_extract_all(rest, F.lit(IDENTIFIER), F.lit(0))).alias("word"))
     return random.withColumn("is_random", F.lit(True)).union(plain.withColumn("is_random", F.lit(False)))

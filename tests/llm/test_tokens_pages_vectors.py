@@ -97,6 +97,19 @@ def test_url_rules_reach_aliases(spark):
     assert {r.page_id: (r.host, r.path) for r in got}[1] == ("shop.example.com", "/de/1")
 
 
+def test_repeated_ids_take_one_place(spark):
+    rng = np.random.default_rng(7)
+    centres = rng.standard_normal((12, 8)) * 0.01 + 1
+    rows = [(k, (c + rng.standard_normal(8) * 1e-4).tolist()) for k, c in enumerate(centres) for _ in range(9)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<float>")
+    got = nearest(df, df.where("vec_id = 0").limit(1), k=10, success=1.0).orderBy("rank").collect()
+    q = np.array(next(r.vector for r in df.where("vec_id = 0").limit(1).collect()))
+    apart = {}
+    for r in df.where("vec_id <> 0").collect():
+        apart[r.vec_id] = min(apart.get(r.vec_id, np.inf), float(np.sqrt(((np.array(r.vector) - q) ** 2).sum())))
+    assert [r.vec_id for r in got] == sorted(apart, key=apart.get)[:10]
+
+
 def test_nearest_vectors_with_ties_and_odd_rows(spark):
     rng = np.random.default_rng(6)
     vectors = [(k, rng.standard_normal(8).tolist()) for k in range(300)] + [(400 + k, [1.0] * 8) for k in range(40)]

@@ -97,24 +97,28 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _closest(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The ``k`` nearest of ``rows`` for each query, ties to the smaller id."""
+    """The ``k`` nearest ids of ``rows`` for each query, ties to the smaller id. Rows
+    that share an id take one place, at their smallest distance."""
     out = {"query_id": [], "vec_id": [], "score": []}
     if len(rows) and len(queries):
         order = np.argsort(rows["vec_id"].to_numpy(), kind="stable")
         ids, x = rows["vec_id"].to_numpy()[order], _matrix(rows["vector"])[order]
         squares = (x**2).sum(axis=1)
+        first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
         names, q = queries["vec_id"].to_numpy(), _matrix(queries["vector"])
         for a in range(0, len(q), 256):
             some = q[a : a + 256]
             near = squares - 2 * some @ x.T + (some**2).sum(axis=1)[:, None]
             near[names[a : a + 256][:, None] == ids] = np.inf
-            last = np.partition(near, min(k, len(x)) - 1, axis=1)[:, min(k, len(x)) - 1]
+            by_id = near if len(first) == len(ids) else np.minimum.reduceat(near, first, axis=1)
+            last = np.partition(by_id, min(k, len(first)) - 1, axis=1)[:, min(k, len(first)) - 1]
             # Rounding can swap near ties: all within it are measured exactly.
             slack = 1e-9 * (1 + squares.max() + (some**2).sum(axis=1))
             for i in range(len(some)):
                 at = np.flatnonzero((near[i] <= last[i] + slack[i]) & np.isfinite(near[i]))
                 exact = np.sqrt(((x[at] - some[i]) ** 2).sum(axis=1))
-                best = np.lexsort((ids[at], exact))[:k]
+                best = np.lexsort((ids[at], exact))
+                best = best[np.sort(np.unique(ids[at][best], return_index=True)[1])[:k]]
                 out["query_id"].append(np.full(len(best), names[a + i]))
                 out["vec_id"].append(ids[at][best])
                 out["score"].append(exact[best])

@@ -13,7 +13,7 @@ from tollgate.llm.byte_bpe import ByteBPE, decode, encode
 from tollgate.llm.nearest import nearest, nearest_embeddings
 from tollgate.llm.pieces import SPLIT
 from tollgate.llm.token_store import read_tokens, write_tokens
-from tollgate.llm.url_rules import judge_urls
+from tollgate.llm.url_rules import judge_urls, without_references
 from tollgate.llm.warc import read_archive, write_archive
 
 
@@ -97,6 +97,16 @@ def test_url_rules_reach_aliases(spark):
     assert {r.page_id: (r.host, r.path) for r in got}[1] == ("shop.example.com", "/de/1")
 
 
+def test_links_with_character_references(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [(1, "http://example.com/de/?a=1&b=2", None), (2, "http://m.info/1", link.format("http://example.com/de/?a=1&amp;b=2")),
+             (3, "http://m.info/2?x&y", None), (4, "http://example.com/de/3", link.format("http://m.info/2?x&#38;y"))]
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in got} == dict.fromkeys([1, 2, 3, 4], "block")
+    decoded = {"?a&copy=1&copy;&copy": "?a&copy=1©©", "&#x26;&#38&amp;amp;": "&&&amp;", "&notit;&nosuch;&": "&notit;&nosuch;&"}
+    assert {k: without_references(k) for k in decoded} == decoded
+
+
 def test_repeated_ids_take_one_place(spark):
     rng = np.random.default_rng(7)
     centres = rng.standard_normal((12, 8)) * 0.01 + 1

@@ -8,8 +8,13 @@ block.
 
 from __future__ import annotations
 
+import html
+import re
 import string
+from collections.abc import Iterator
+from html.entities import html5
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +28,9 @@ _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)([^#]*)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
+#: In an attribute, a name without semicolon is none before a letter, a digit or "=".
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-9]*(?:;|(?![A-Za-z0-9=]))))")
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://``, up to the path; empty without one."""
@@ -62,10 +70,23 @@ def longest_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
+def without_references(value: str) -> str:
+    """An attribute's value with its character references decoded, as browsers do:
+    ``&amp;`` is ``&``, but ``?a&copy=1`` stays."""
+    return _REFERENCE.sub(lambda m: html5.get(m[1], m[0]) if m[1] else html.unescape(m[0]), value)
+
+
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        links = pa.array([without_references(x) for x in batch["link"].to_pylist()], pa.string())
+        yield pa.RecordBatch.from_arrays([batch["url"], links], names=["url", "link"])
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """(place, other): canonical links and redirects that pages declare."""
     found = F.array(*(F.nullif(F.regexp_extract("html", p, 1), F.lit("")) for p in (_CANONICAL, _REFRESH)))
     links = pages.where("html is not null and url is not null").select("url", F.explode(found).alias("link")).where("link is not null")
+    links = links.mapInArrow(_decoded, "url string, link string")
     links = links.select(_place(F.col("url")).alias("place"), _place(_absolute(F.col("link"), F.col("url"))).alias("other"))
     return links.where("place is not null and other is not null and place <> other").distinct()
 

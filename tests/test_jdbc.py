@@ -2,19 +2,10 @@ import datetime as dt
 import uuid
 
 import pytest
+from helpers import CONTRACT
 
-from tollgate.contract import Contract, TargetColumn
 from tollgate.sinks.warehouse import JdbcWarehouse
 
-CONTRACT = Contract((
-    TargetColumn("transaction_id", 1, "varchar", max_length=100, nullable=False, is_key=True),
-    TargetColumn("customer_id", 2, "varchar", max_length=100, nullable=False),
-    TargetColumn("product_category", 3, "varchar", max_length=50, nullable=False),
-    TargetColumn("amount", 4, "numeric", precision=12, scale=2, nullable=False),
-    TargetColumn("transaction_date", 5, "timestamp", nullable=False),
-    TargetColumn("ingestion_timestamp", 6, "timestamp", nullable=True, has_default=True),
-))
-
 DDL = ("transaction_id string, customer_id string, product_category string, amount decimal(12,2), "
        "transaction_date timestamp, ingestion_timestamp timestamp")
 
@@ -43,3 +34,16 @@ def test_append_is_all_or_nothing(spark):
     # The staging table of the failed run is gone, so the run can be retried.
     wh.append(_rows(spark, [f"M{i}" for i in range(20)]), "run-2")
     assert wh.read().count() == 42
+
+
+def test_repeated_run_replaces_its_rows_and_reads_are_parallel(spark):
+    url = f"jdbc:derby:memory:wh_{uuid.uuid4().hex[:8]};create=true"
+    wh = JdbcWarehouse(spark, url, "sales", CONTRACT, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, num_partitions=4)
+    wh.create()
+    assert wh.read().count() == 0 and wh.keys().count() == 0
+    wh.seed(_rows(spark, ["A", "it's"]))
+    wh.append(_rows(spark, [f"N{i:03}" for i in range(50)]), "o'clock")
+    wh.append(_rows(spark, [f"N{i:03}" for i in range(10, 60)]), "o'clock")
+    assert sorted(r[0] for r in wh.keys().collect()) == ["A", *[f"N{i:03}" for i in range(10, 60)], "it's"]
+    assert sorted(r[0] for r in wh.keys(exclude_run="o'clock").collect()) == ["A", "it's"]
+    assert wh.read().rdd.getNumPartitions() == 4

@@ -25,29 +25,40 @@ from tollgate.schema import ASSET, SALE_COLUMNS
 from tollgate.sinks import archive as archive_sink
 from tollgate.sinks import tables
 from tollgate.sinks.history import HistoryStore
-from tollgate.sinks.warehouse import ParquetWarehouse
+from tollgate.sinks.report import ReportIndex
+from tollgate.sinks.warehouse import JdbcWarehouse, ParquetWarehouse
 from tollgate.sources.catalog import Catalog
 
 
 @dataclass
 class Sinks:
-    """Where a run writes: warehouse table, archive, result history and the
-    per-run outcome table, all partitioned by run."""
+    """Where a run writes: warehouse table, archive, result history, report and
+    the per-run outcome table, all partitioned by run. By the log, a run comes
+    into sight in all of them at once."""
 
-    warehouse: ParquetWarehouse
+    warehouse: ParquetWarehouse | JdbcWarehouse
     archive: str
     history: HistoryStore
+    report: ReportIndex
     outcomes: str
     metrics: str
+    lines: str
+    rows: str
+    log: tables.RunLog
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, contract: Contract) -> "Sinks":
+        log = tables.RunLog(spark, f"{root}/unfinished-runs")
         return cls(
-            warehouse=ParquetWarehouse(spark, f"{root}/warehouse", contract),
+            warehouse=ParquetWarehouse(spark, f"{root}/warehouse", contract, log=log),
             archive=f"{root}/archive",
-            history=HistoryStore(spark, f"{root}/history"),
+            history=HistoryStore(spark, f"{root}/history", log),
+            report=ReportIndex(spark, f"{root}/report", log),
             outcomes=f"{root}/outcomes",
             metrics=f"{root}/metrics",
+            lines=f"{root}/lines",
+            rows=f"{root}/rows",
+            log=log,
         )
 
     def stage(self, df: DataFrame, table: str, run_id: str) -> DataFrame:
@@ -76,31 +87,33 @@ def run_feed_gate(spark: SparkSession, feed: DataFrame, suite: Suite, contract:
     earlier runs (incremental and streaming runs); they conflict like keys
     already in the warehouse."""
     session.ensure_checkpoint_dir(spark)
-    typed = shape.coerce(feed)
-    # Per-batch metrics are small; stored per run, they end the lineage and
-    # the outcome, history and sinks all use the same judged values.
-    judged = sinks.stage(gate.judged_metrics(typed, suite, contract, by, order), "metrics", run_id)
-
-    target_keys = sinks.warehouse.keys(exclude_run=run_id)
-    if earlier_keys is not None:
-        target_keys = target_keys.unionByName(earlier_keys.select(*target_keys.columns))
-    results = validate.rule_results(judged, suite, by)
-    decided = gate.feed_outcomes(typed, suite, contract, target_keys, by, order, judged=judged)
-    stored = {}
-    session.run_together(
-        lambda: sinks.history.save(results, run_id, run_time, asset, suite.name),
-        lambda: stored.setdefault("outcomes", sinks.stage(decided, "outcomes", run_id)),
-    )
-    outcomes = stored["outcomes"]
-
-    loaded = outcomes.where(F.col("status") == "loaded").select(by)
-    rows = typed.join(loaded, by, "left_semi")
-    to_load = shape.conform(shape.stamp(rows, run_time), contract, include_defaults=True)
-    raw = feed.select("row_id", by, *SALE_COLUMNS)
-    session.run_together(
-        lambda: sinks.warehouse.append(to_load, run_id),
-        lambda: archive_sink.archive(raw, outcomes, sinks.archive, run_id, by),
-    )
+    with sinks.log.run(run_id):
+        typed = shape.coerce(feed)
+        # Per-batch metrics are small; stored per run, they end the lineage and
+        # the outcome, history and sinks all use the same judged values.
+        judged = sinks.stage(gate.judged_metrics(typed, suite, contract, by, order), "metrics", run_id)
+
+        target_keys = sinks.warehouse.keys(exclude_run=run_id)
+        if earlier_keys is not None:
+            target_keys = target_keys.unionByName(earlier_keys.select(*target_keys.columns))
+        results = validate.rule_results(judged, suite, by)
+        decided = gate.feed_outcomes(typed, suite, contract, target_keys, by, order, judged=judged)
+        stored = {}
+        session.run_together(
+            lambda: sinks.history.save(results, run_id, run_time, asset, suite.name),
+            lambda: stored.setdefault("outcomes", sinks.stage(decided, "outcomes", run_id)),
+        )
+        outcomes = stored["outcomes"]
+
+        loaded = outcomes.where(F.col("status") == "loaded").select(by)
+        rows = typed.join(loaded, by, "left_semi")
+        to_load = shape.conform(shape.stamp(rows, run_time), contract, include_defaults=True)
+        raw = feed.select("row_id", by, *SALE_COLUMNS)
+        session.run_together(
+            lambda: sinks.warehouse.append(to_load, run_id),
+            lambda: archive_sink.archive(raw, outcomes, sinks.archive, run_id, by),
+            lambda: sinks.report.refresh(judged, outcomes, run_id, asset, suite, by),
+        )
     return outcomes
 
 

@@ -43,6 +43,7 @@ IMPORTED = "imported"
 class HistoryStore:
     spark: SparkSession
     path: str
+    log: tables.RunLog | None = None
 
     def _shape(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA.fields])
@@ -64,4 +65,4 @@ class HistoryStore:
         tables.write_run(self._shape(flat), self.path, part)
 
     def load(self) -> DataFrame:
-        return tables.read_runs(self.spark, self.path, schema=HISTORY_SCHEMA)
+        return tables.read_runs(self.spark, self.path, schema=HISTORY_SCHEMA, log=self.log)

@@ -7,6 +7,9 @@ column unless they ask for it.
 
 from __future__ import annotations
 
+import re
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +17,56 @@ from pyspark.sql.utils import AnalysisException
 
 PART = "run_part"
 
+#: What a partition folder's name may not hold: written as % and two digits, as
+#: Spark does itself and undoes when it reads the folder.
+_RESERVED = re.compile(r"""[\x00-\x1F\x7F"#%'*/:=?\\{\[\]^]""")
+
+
+def folder_name(run_id: str) -> str:
+    """A run id as part of a folder's name."""
+    return _RESERVED.sub(lambda c: f"%{ord(c[0]):02X}", run_id)
+
+
+def file_system(spark: SparkSession, path: str):
+    """(file system, path) as Hadoop objects."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+class RunLog:
+    """Runs that have begun and not ended, one empty file each.
+
+    A run's parts of all tables come into sight together, when its file goes:
+    readers that are given the log leave out the parts of runs it still names. A run
+    that is repeated drops out of sight until it ends again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._running: set[str] = set()
+
+    @contextmanager
+    def run(self, run_id: str):
+        """Hide the run's parts until the block ends without an error. Blocks of one run
+        may lie in one another; the outermost counts."""
+        if run_id in self._running:
+            yield
+            return
+        fs, marker = file_system(self.spark, f"{self.path}/{folder_name(run_id)}")
+        fs.create(marker, True).close()
+        self._running.add(run_id)
+        try:
+            yield
+            fs.delete(marker, False)
+        finally:
+            self._running.discard(run_id)
+
+    def unfinished(self) -> list[str]:
+        """Ids of the runs that are under way or were stopped."""
+        fs, folder = file_system(self.spark, self.path)
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted(re.sub("%([0-9A-F]{2})", lambda c: chr(int(c[1], 16)), n) for n in names)
+
 
 def write_run(df: DataFrame, path: str, run_id: str, extra_partitions: tuple[str, ...] = ()) -> None:
     """Replace run ``run_id``'s part of the table at ``path`` with ``df``.
@@ -26,21 +79,20 @@ def write_run(df: DataFrame, path: str, run_id: str, extra_partitions: tuple[str
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*extra_partitions)
-        .parquet(f"{path.rstrip('/')}/{PART}={run_id}")
+        .parquet(f"{path.rstrip('/')}/{PART}={folder_name(run_id)}")
     )
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, p = file_system(spark, path)
+    return fs.exists(p)
 
 
 def read_runs(spark: SparkSession, path: str, schema=None, keep_part: bool = False,
-              exclude_run: str | None = None) -> DataFrame:
+              exclude_run: str | None = None, log: RunLog | None = None) -> DataFrame:
     """All runs' rows of the table at ``path``; empty when nothing is written.
-    ``exclude_run`` leaves one run's part out (pruned at the folder level)."""
+    ``exclude_run`` leaves one run's part out, ``log`` those of its unfinished runs
+    (pruned at the folder level)."""
     try:
         df = spark.read.option("basePath", path).parquet(path)
         # Run ids are text, also those that look like numbers.
@@ -53,6 +105,7 @@ def read_runs(spark: SparkSession, path: str, schema=None, keep_part: bool = Fal
         if schema is None:
             raise
         df = spark.createDataFrame([], schema).withColumn(PART, F.lit(None).cast("string"))
-    if exclude_run is not None:
-        df = df.where(F.col(PART) != exclude_run)
+    hidden = [*([] if exclude_run is None else [exclude_run]), *([] if log is None else log.unfinished())]
+    if hidden:
+        df = df.where(~F.col(PART).isin(hidden))
     return df if keep_part else df.drop(PART)

@@ -35,6 +35,7 @@ class ParquetWarehouse:
     path: str
     contract: Contract
     base: DataFrame | None = None
+    log: tables.RunLog | None = None
 
     def create(self, rows: DataFrame) -> "ParquetWarehouse":
         """Create the table with its existing rows, unless it exists already."""
@@ -53,7 +54,7 @@ class ParquetWarehouse:
     def read(self, exclude_run: str | None = None) -> DataFrame:
         """All rows of the table; a table whose runs loaded nothing yet reads
         as empty with the contract's columns."""
-        df = tables.read_runs(self.spark, self.path, schema=self.schema(), exclude_run=exclude_run)
+        df = tables.read_runs(self.spark, self.path, schema=self.schema(), exclude_run=exclude_run, log=self.log)
         df = df.select(*self.contract.names)
         return df if self.base is None else self.base.unionByName(df)
 
@@ -77,6 +78,11 @@ def _jdbc_connection(spark: SparkSession, url: str, properties: dict[str, str]):
     return jvm.java.sql.DriverManager.getConnection(url, props)
 
 
+def _text(value: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + value.replace("'", "''") + "'"
+
+
 def create_table_ddl(table: str, contract: Contract) -> str:
     cols = []
     for c in contract.columns:
@@ -89,7 +95,10 @@ def create_table_ddl(table: str, contract: Contract) -> str:
 
 @dataclass
 class JdbcWarehouse:
-    """A relational warehouse table reached over JDBC. One writer at a time."""
+    """A relational warehouse table reached over JDBC. One writer at a time.
+
+    A register beside the table tells which run loaded which key, so a repeated run
+    replaces its own rows and never conflicts with them."""
 
     spark: SparkSession
     url: str
@@ -118,11 +127,26 @@ class JdbcWarehouse:
     def _column_types(self) -> str:
         return ", ".join(f"{c.name} {c.sql_type}" for c in self.contract.columns)
 
+    @property
+    def _register(self) -> str:
+        return f"{self.table}_loads"
+
     def create(self) -> "JdbcWarehouse":
-        """Declare the table with the contract's types, constraints and key."""
-        self._execute(create_table_ddl(self.table, self.contract))
+        """Declare the table with the contract's types, constraints and key, and the
+        register of loads."""
+        keys = [c for c in self.contract.columns if c.is_key]
+        columns = ", ".join(f"{c.name} {c.sql_type} NOT NULL" for c in keys)
+        self._execute(
+            create_table_ddl(self.table, self.contract),
+            f"CREATE TABLE {self._register} ({columns}, run_id VARCHAR(200) NOT NULL, PRIMARY KEY ({', '.join(self.contract.keys)}))",
+        )
         return self
 
+    def _loaded_by(self, run_id: str) -> str:
+        """Condition on a row of the table: the run loaded it."""
+        same = " AND ".join(f"l.{k} = {self.table}.{k}" for k in self.contract.keys)
+        return f"EXISTS (SELECT 1 FROM {self._register} l WHERE {same} AND l.run_id = {_text(run_id)})"
+
     def _write(self, rows: DataFrame, table: str) -> None:
         (
             rows.select(*self.contract.names)
@@ -141,7 +165,8 @@ class JdbcWarehouse:
     def append(self, rows: DataFrame, run_id: str) -> None:
         """Append a run's rows: written in parallel to a run-named staging
         table, then moved into the target in one transaction, so constraint
-        errors or a crash leave no batch partly loaded."""
+        errors or a crash leave no batch partly loaded. Rows that the run loaded
+        before are replaced."""
         stage = f"{self.table}_stage_{hashlib.sha256(run_id.encode()).hexdigest()[:24]}"
         try:
             self._execute(f"DROP TABLE {stage}")
@@ -152,8 +177,14 @@ class JdbcWarehouse:
         # Spark creates the staging table with quoted column names.
         quoted = ", ".join(f'"{n}"' for n in self.contract.names)
         try:
+            keys = ", ".join(self.contract.keys)
+            staged_keys = ", ".join(f'"{k}"' for k in self.contract.keys)
             self._execute(
-                f"INSERT INTO {self.table} ({names}) SELECT {quoted} FROM {stage}", atomic=True
+                f"DELETE FROM {self.table} WHERE {self._loaded_by(run_id)}",
+                f"DELETE FROM {self._register} WHERE run_id = {_text(run_id)}",
+                f"INSERT INTO {self.table} ({names}) SELECT {quoted} FROM {stage}",
+                f"INSERT INTO {self._register} ({keys}, run_id) SELECT {staged_keys}, {_text(run_id)} FROM {stage}",
+                atomic=True,
             )
         finally:
             self._execute(f"DROP TABLE {stage}")
@@ -162,18 +193,40 @@ class JdbcWarehouse:
         """Load existing rows into a freshly created table."""
         self.append(rows, INITIAL_RUN)
 
-    def read(self) -> DataFrame:
-        return (
-            self.spark.read.format("jdbc")
-            .option("url", self.url)
-            .option("dbtable", self.table)
-            .options(**self.properties)
-            .load()
-            .select(*[F.col(c).alias(c) for c in self.contract.names])
+    def _ranges(self) -> list[str]:
+        """Conditions that cut the table into parts of like size, by its first key. The
+        database finds the limits."""
+        key = self.contract.keys[0]
+        conn = _jdbc_connection(self.spark, self.url, self.properties)
+        try:
+            def one(sql: str):
+                rows = conn.createStatement().executeQuery(sql)
+                return rows.getString(1) if rows.next() else None
+
+            n = int(one(f"SELECT COUNT(*) FROM {self.table}"))
+            at = sorted({n * k // self.num_partitions for k in range(1, self.num_partitions)} - {0})
+            limits = [_text(one(f"SELECT {key} FROM {self.table} ORDER BY {key} OFFSET {k} ROWS FETCH NEXT 1 ROWS ONLY")) for k in at]
+        finally:
+            conn.close()
+        limits = list(dict.fromkeys(limits))
+        if not limits:
+            return ["1 = 1"]
+        between = [f"{key} >= {a} AND {key} < {b}" for a, b in zip(limits, limits[1:])]
+        return [f"{key} < {limits[0]}", *between, f"{key} >= {limits[-1]}"]
+
+    def _scan(self, exclude_run: str | None = None) -> DataFrame:
+        """The table, read over as many connections as it has ranges."""
+        kept = "" if exclude_run is None else f" AND NOT {self._loaded_by(exclude_run)}"
+        return self.spark.read.jdbc(
+            self.url, self.table, predicates=[f"{r}{kept}" for r in self._ranges()], properties=self.properties
         )
 
+    def read(self) -> DataFrame:
+        return self._scan().select(*[F.col(c).alias(c) for c in self.contract.names])
+
     def keys(self, exclude_run: str | None = None) -> DataFrame:
-        return self.read().select(*self.contract.keys)
+        """The key column only; the current run is left out, as it replaces its rows."""
+        return self._scan(exclude_run).select(*[F.col(c).alias(c) for c in self.contract.keys])
 
 
 def merge_latest(base: DataFrame, incoming: DataFrame, contract: Contract, run_time,

@@ -3,6 +3,7 @@ import os
 
 from oracle import assert_same
 from tollgate.plans import checks, exports, feed_gate
+from tollgate.sinks.csvfiles import read_named_files, write_named_files
 
 RUN_TIME = dt.datetime(2026, 4, 1, 12, 0, 0)
 STAMP = "TIMESTAMP '2026-04-01 12:00:00'"
@@ -64,3 +65,22 @@ def test_tags_and_stamp_carry_one_run_time(spark, data_root):
     stamped = checks.ingestion_stamp(spark, root, at=RUN_TIME).repartition(7)
     assert stamped.select(F.countDistinct("ingestion_timestamp")).first()[0] == 1
     assert stamped.first()["ingestion_timestamp"] == RUN_TIME
+
+
+def test_sales_files_read_back_and_can_be_exported_again(spark, data_root, tmp_path):
+    root, folder = os.path.join(data_root, "sf0.001"), tmp_path / "out"
+    for _ in range(2):
+        got = exports.export_sales_files(spark, root, str(folder))
+        assert_same(got, root, exports.SALES_FILES_SQL)
+    names = {r[0] for r in got.select("file_name").distinct().collect()}
+    assert {n for n in os.listdir(folder) if not n.startswith(".")} == names
+    assert os.listdir(tmp_path) == ["out"]
+
+
+def test_named_files_keep_awkward_values(spark, tmp_path):
+    values = [None, "", " a ", 'say "hi"', "x,y", "two\nlines", "cr\rlf\r\n", '"', "é日", "NULL", "\\", '\\"', "#"]
+    rows = [(f"{k % 2} +%.csv", v, w) for k, v in enumerate(values) for w in values]
+    write_named_files(spark.createDataFrame(rows, "file_name string, a string, b string"), str(tmp_path / "f"), ["a", "b"])
+    got = read_named_files(spark, str(tmp_path / "f"), ["a", "b"])
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(rows, key=repr)
+    assert (tmp_path / "f" / "0 +%.csv").read_text().startswith("a,b\n")

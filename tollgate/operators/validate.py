@@ -50,6 +50,12 @@ def _rule_cols(rule: Rule) -> dict[str, str]:
     }
 
 
+def unexpected_name(rule: Rule, what: str = "unexpected") -> str:
+    """The column of :func:`batch_metrics` that counts a rule's unexpected rows, or
+    holds the ``observed`` value."""
+    return _rule_cols(rule)[what]
+
+
 def _row_metrics(suite: Suite, extra: list[Metric]) -> list[tuple[str, Column, str]]:
     """Level-one aggregates (name, expression, combine) other than uniqueness."""
     out: list[tuple[str, Column, str]] = [("_n", F.count(F.lit(1)), "sum")]

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tollgate import session
 from tollgate.operators import contract as contract_ops
 from tollgate.operators import shape, validate
+from tollgate.operators.running import RunningResults
+from tollgate.operators.suggest import suggest_rules
 from tollgate.rules import IN_SET, MIN_BETWEEN, UNIQUE, Suite, not_null
 from tollgate.schema import SALE_COLUMNS
 from tollgate.sinks import tables
@@ -110,6 +112,33 @@ def suite_results(spark: SparkSession, root: str) -> DataFrame:
     return validate.validate(typed_feed(cat), cat.suite)
 
 
+def growing_feed_results(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """After each day on which rows arrive, the suite over the whole feed so far as one
+    data set. Each day's run reads its own rows and what earlier days left behind."""
+    cat = Catalog(spark, root)
+    path = path or session.job_dir(spark, "growing-feed")
+    kept = RunningResults(spark, path, cat.suite)
+    # The feed is dealt out by day once, as it would arrive.
+    cat.feed().withColumn("day", F.date_format("received_at", "yyyy-MM-dd")).write.partitionBy("day").parquet(f"{path}/arrivals")
+    arrivals = spark.read.option("basePath", f"{path}/arrivals")
+    for day in tables.values_of(spark, f"{path}/arrivals"):
+        kept.add(shape.coerce(arrivals.parquet(f"{path}/arrivals/day={day}")), day)
+    return kept.results().select(F.col("part").cast("date").alias("day"), "rule_id", "element_count", "missing_count",
+                                 "unexpected_count", "unexpected_percent", "observed_value", "success")
+
+
+def suggest_suite(spark: SparkSession, root: str, max_values: int = 20) -> DataFrame:
+    """A first suite for tables that have none: the rules that each passes as it is."""
+    cat = Catalog(spark, root)
+    found = [
+        (name, r.column, r.kind, list(r.value_set) if r.value_set else None, r.min_value)
+        for name in ("warehouse_sales", "customer", "supplier", "part", "orders", "lineitem")
+        for r in suggest_rules(cat.table(name), max_values)
+    ]
+    return spark.createDataFrame(
+        found, "table_name string, column_name string, expectation_type string, value_set array<string>, min_value double")
+
+
 def strict_suite_results(spark: SparkSession, root: str) -> DataFrame:
     """The strict suite, whose date rule accepts only the exact layout."""
     cat = Catalog(spark, root)
@@ -504,3 +533,11 @@ SELECT s.source_system, r.rule_id, count(*)::BIGINT AS batches,
        count(*) FILTER (WHERE NOT r.success) / count(*) AS failure_rate
 FROM r JOIN s USING (batch_id) GROUP BY s.source_system, r.rule_id
 """
+
+# What growing_feed_results returns: the suite over all rows up to each day's end.
+GROWING_FEED_SQL = f"""
+WITH days AS (SELECT DISTINCT received_at::DATE AS day FROM sales_feed),
+t AS (SELECT f.*, days.day FROM ({TYPED_FEED_SQL}) f JOIN days ON f.received_at::DATE <= days.day),
+r AS ({suite_results_sql(batch_metrics_sql("SELECT * FROM t", "day"), "day")})
+SELECT day, rule_id, element_count, missing_count, unexpected_count, unexpected_percent, observed_value, success FROM r
+"""

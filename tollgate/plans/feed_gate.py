@@ -200,7 +200,7 @@ def batch_gate(spark: SparkSession, root: str) -> DataFrame:
     accepted, rejected = gate.split(cat.feed().select("row_id", "batch_id"), passed)
     return accepted.withColumn("route", F.lit("accepted")).unionByName(
         rejected.withColumn("route", F.lit("rejected"))
-    )
+    ).select("row_id", "batch_id", "route")
 
 
 def quarantine_rows(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -278,7 +278,7 @@ FROM o GROUP BY status, reason
 # What batch_gate returns: rows routed by their batch's suite verdict.
 ROWS_BY_VERDICT_SQL = f"""
 WITH v AS ({checks.BATCH_VERDICTS_SQL})
-SELECT s.batch_id, s.row_id, CASE WHEN v.success THEN 'accepted' ELSE 'rejected' END AS route
+SELECT s.row_id, s.batch_id, CASE WHEN v.success THEN 'accepted' ELSE 'rejected' END AS route
 FROM sales_feed s JOIN v USING (batch_id)
 """
 

@@ -12,6 +12,8 @@ def configure(spark: SparkSession) -> SparkSession:
     (runtime partition coalescing, skew-join splitting and broadcast of sides
     measured small at run time)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Stored times without a zone are UTC too, not a type of their own.
+    spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "false")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

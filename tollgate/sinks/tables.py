@@ -33,6 +33,12 @@ def file_system(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def values_of(spark: SparkSession, path: str) -> list[str]:
+    """The values that a table is partitioned by at its top, in order."""
+    fs, p = file_system(spark, path)
+    return sorted(f.getPath().getName().partition("=")[2] for f in fs.listStatus(p) if f.isDirectory())
+
+
 class RunLog:
     """Runs that have begun and not ended, one empty file each.
 

@@ -1,7 +1,7 @@
 """Web archives written by many tasks and read back.
 
-Pages are range-sorted by id, so that equal input gives equal files. Each task
-writes its range to files of limited compressed size, one gzip member per record,
+Pages are range-sorted by id, and ranges follow from the ids alone, so that equal
+input gives equal files. Each task writes its range to files of limited compressed size, one gzip member per record,
 under a temporary name that is its own. A manifest of the finished files is stored,
 the files get their names, and only then is the manifest of the archive written: a
 reader sees what it lists, so a lost or repeated task leaves nothing to be read.
@@ -16,6 +16,7 @@ import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -27,6 +28,9 @@ from tollgate.session import job_dir
 
 #: A file is closed once it has this many compressed bytes.
 FILE_BYTES = 256 << 20
+#: Payload bytes that one task writes, roughly, and tasks at most.
+PART_BYTES = 64 << 20
+MOST_PARTS = 20_000
 #: Date of all records, so that files don't depend on when they were written.
 DATE = "1970-01-01T00:00:00Z"
 LEVEL = 4
@@ -72,7 +76,7 @@ def _written(batches: Iterator[pa.RecordBatch], path: str, file_bytes: int) -> I
     store, folder = fs.FileSystem.from_uri(path)
     store.create_dir(folder, recursive=True)
     task = TaskContext.get()
-    out, files, revisit = None, [], None
+    out, files, revisit, begun = None, [], None, None
 
     def close() -> None:
         nonlocal out
@@ -80,12 +84,17 @@ def _written(batches: Iterator[pa.RecordBatch], path: str, file_bytes: int) -> I
         out = None
 
     for batch in batches:
-        for page, print_, is_page, refers_to, url, html in zip(*(c.to_pylist() for c in batch.columns)):
+        for part, page, print_, is_page, refers_to, url, html in zip(*(c.to_pylist() for c in batch.columns)):
+            if part != begun:
+                if out is not None:
+                    close()
+                begun, rolled = part, 0
             if not is_page:
                 revisit = (page, print_, refers_to)
                 continue
             if out is None:
-                name = f"pages-{task.partitionId():06d}-{len(files):05d}.warc.gz"
+                name = f"pages-{part:06d}-{rolled:05d}.warc.gz"
+                rolled += 1
                 files.append([name, f"{name}.{task.taskAttemptId()}.tmp", 0, 0])
                 out = store.open_output_stream(f"{folder}/{files[-1][1]}", compression=None)
                 about = f"format: WARC File Format 1.1\r\nfilename: {name}\r\n".encode()
@@ -116,23 +125,44 @@ def _named(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBa
         yield batch
 
 
+def _limits(pages: DataFrame) -> list[int]:
+    """Page ids that cut ``pages`` into parts of about PART_BYTES. They follow from the
+    ids with the smallest hashes, so equal pages are cut alike, in whatever order they
+    come."""
+    parts = min(-(-(pages.agg(F.sum("bytes")).first()[0] or 0) // PART_BYTES), MOST_PARTS)
+    if parts < 2:
+        return []
+    drawn = pages.where("page_id is not null").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(10 * MOST_PARTS)
+    ids = sorted(r[0] for r in drawn.collect())
+    return sorted({ids[len(ids) * k // parts] for k in range(1, parts)}) if ids else []
+
+
 def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, file_bytes: int = FILE_BYTES) -> None:
     """Write ``pages`` (page_id, url, html) to WARC files under the new folder ``path``.
 
     A null html is an empty payload. Of pages with equal payloads of
     ``least_bytes`` or more, the one with the smallest page_id is a response, the
     others revisit it; rows that share that id are all responses. A page without
-    id revisits one that has an id.
+    id revisits one that has an id. Equal pages give equal files.
     """
     html = F.coalesce(F.col("html").cast("binary"), F.lit("").cast("binary"))
     rows = pages.select(F.col("page_id").cast("long"), "url", html.alias("html")).withColumn("print", F.sha1("html"))
-    prints = stored(rows.where(F.octet_length("html") >= least_bytes).select("page_id", "print"), "prints")
-    shared = prints.groupBy("print").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = prints.join(shared, "print").where("first is not null and not (page_id <=> first)").distinct()
+    prints = stored(rows.select("page_id", "print", F.octet_length("html").alias("bytes")), "prints")
+    large = prints.where(F.col("bytes") >= least_bytes).drop("bytes")
+    shared = large.groupBy("print").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = large.join(shared, "print").where("first is not null and not (page_id <=> first)").distinct()
     rows = rows.select("page_id", "print", F.lit(True).alias("is_page"), F.lit(None).cast("long").alias("refers_to"), "url", "html")
     again = again.select("page_id", "print", F.lit(False), "first", F.lit(None).cast("string"), F.lit(None).cast("binary"))
     # One exchange brings each page and the note that it is a revisit together.
-    ranged = rows.union(again).repartitionByRange("page_id", "print").sortWithinPartitions("page_id", "print", "is_page", "url")
+    order = ["part", "page_id", "print", "is_page", "url"]
+    limits = _limits(prints)
+    first = np.iinfo(np.int64).min
+
+    @F.arrow_udf("int")
+    def part(page: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(limits, page.fill_null(first).to_numpy(), side="right").astype(np.int32))
+
+    ranged = rows.union(again).select(part("page_id").alias("part"), "*").repartition(len(limits) + 1, "part").sortWithinPartitions(*order)
     files = stored(ranged.mapInArrow(lambda b: _written(b, path, file_bytes), _FILES), "files")
     files.mapInArrow(lambda b: _named(b, path), _FILES).drop("temporary").write.parquet(f"{path}/manifest")
 

@@ -4,7 +4,8 @@ hexadecimal strings, and other strings that look random.
 The first three kinds are patterns. For the last, two character Markov models
 are compared: one of random strings, trained on secrets that the patterns found
 anywhere, and one of ordinary identifiers, trained on the other words of some
-texts. A word is a secret when the first explains it far better.
+texts and on names put together from them. A word is a secret when the first
+explains it far better.
 """
 
 from __future__ import annotations
@@ -100,16 +101,30 @@ def train_ratios(samples: DataFrame) -> list[float]:
     return [a - b for a, b in zip(logs[True], logs[False])]
 
 
+def _names(words: Column) -> Column:
+    """Names as people make them, from neighbouring words and a number:
+    ``first_second_12``, ``first-second-12``, ``firstSecond12`` and ``first/second/12``."""
+
+    def name(word: Column, i: Column) -> Column:
+        after, number = F.coalesce(F.get(words, i + 1), F.lit("")), F.pmod(F.hash(word), F.lit(10_000))
+        joint = F.get(F.array(*map(F.lit, ["_", "-", "", "/"])), i % 4)
+        return F.concat(word, joint, F.when(joint == "", F.initcap(after)).otherwise(after), joint, number.cast("string"))
+
+    return F.transform(words, name)
+
+
 def sample_words(docs: DataFrame, most: int = SAMPLE, most_found: int = FOUND) -> DataFrame:
     """Labelled words. Random are values that the patterns found, ``most_found`` of
     those in all documents, as secrets may be rare. Not random are the other
-    identifiers of the ``most`` documents whose ids hash lowest."""
+    identifiers of the ``most`` documents whose ids hash lowest, and names made of
+    them: texts hold few such names, but code and logs are full of them."""
     found = docs.select("doc_id", F.explode(_by_pattern(whole("text"))).alias("s")).select("doc_id", F.col("s.value").alias("word"))
     random = found.orderBy(F.xxhash64("doc_id", "word"), "doc_id", "word").limit(most_found).select("word")
     ids = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", whole("text").alias("text")).join(ids, "doc_id", "left_semi")
     rest = F.regexp_replace(F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), ACCESS, " "), HEX, " ")
-    plain = texts.select(F.explode(F.regexp_extract_all(rest, F.lit(IDENTIFIER), F.lit(0))).alias("word"))
+    words = F.regexp_extract_all(rest, F.lit(IDENTIFIER), F.lit(0))
+    plain = texts.select(F.explode(let(words, lambda w: F.concat(w, _names(w)))).alias("word"))
     return random.withColumn("is_random", F.lit(True)).union(plain.withColumn("is_random", F.lit(False)))
 
 

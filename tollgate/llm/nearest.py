@@ -22,8 +22,6 @@ from pyspark.sql.window import Window
 
 from tollgate.llm.stored import stored
 
-#: Directions per table; more suit larger collections.
-DIRECTIONS = 2
 TABLES = 3
 #: Chance that a table's visited buckets hold a given neighbour.
 SUCCESS = 0.75
@@ -58,7 +56,7 @@ class Tables:
         """(table, vector, bucket): whether to look there."""
         at, spread = self.projected(vectors), self.reach / self.width
         edges = np.array([-np.inf, *(np.arange(-SIDE, SIDE) + 0.5), np.inf])
-        below = np.vectorize(lambda x: 0.5 * (1 + math.erf(x / math.sqrt(2))))((edges - at[..., None]) / spread)
+        below = np.vectorize(lambda x: 0.5 * (1 + math.erf(x / math.sqrt(2))), otypes=[float])((edges - at[..., None]) / spread)
         in_slot = np.diff(below, axis=-1)
         grid = np.array([s[::-1] for s in itertools.product(range(2 * SIDE + 1), repeat=at.shape[-1])])
         chance = np.ones((*at.shape[:2], len(grid)))
@@ -72,12 +70,21 @@ class Tables:
         return out
 
 
-def fit_tables(sample: np.ndarray, tables: int = TABLES, directions: int = DIRECTIONS, seed: int = 0) -> Tables:
+def directions_for(rows: int) -> int:
+    """Directions per table: so many that a bucket holds about BLOCK rows; none for
+    collections that fit into one."""
+    return math.ceil(math.log(max(rows / BLOCK, 1), 2 * SIDE + 1))
+
+
+def fit_tables(sample: np.ndarray, directions: int, tables: int = TABLES, seed: int = 0) -> Tables:
     """Slots as wide as the projections' standard deviation. The reach is the
-    distance to the tenth neighbour within ``sample``, above that in the whole."""
+    distance to the tenth neighbour within ``sample``, above that in the whole. Without
+    directions there is one table of one bucket."""
+    tables = tables if directions else 1
     made = np.random.default_rng(seed).standard_normal((tables, sample.shape[1], directions))
     centre = sample.mean(axis=0)
-    width = float(((sample - centre) @ made).std()) or 1.0
+    width = float(((sample - centre) @ made).std()) if directions else 1.0
+    width = width or 1.0
     squares = (sample**2).sum(axis=1)
     apart = squares[:, None] + squares - 2 * sample @ sample.T
     tenth = np.sort(apart, axis=1)[:, min(10, len(sample) - 1)]
@@ -131,9 +138,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, success: float
 
     Both frames have vec_id and vector. Vectors that are not ``usable``, or of
     another size than the first ones, take no part, nor does a query's own id.
-    Rows that share an id count as one vector, at their smallest distance.
+    Rows that share an id count as one vector, at their smallest distance. A query
+    whose buckets hold fewer than ``k`` rows is compared with all.
     """
-    result = "query_id long, vec_id long, score double"
     spark = vectors.sparkSession
     good = vectors.where(usable(F.col("vector")) & F.col("vec_id").isNotNull())
     chosen = good.select("vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE)
@@ -142,7 +149,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, success: float
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sizes = np.array([len(v) for v in sample.to_pylist()])
     size = int(np.bincount(sizes).argmax())
-    tables = fit_tables(_matrix(sample.filter(pa.array(sizes == size))), seed=seed)
+    tables = fit_tables(_matrix(sample.filter(pa.array(sizes == size))), directions_for(good.count()), seed=seed)
 
     def hashed(batches):
         for b in batches:
@@ -169,7 +176,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, success: float
     )
     rows = stored(typed(vectors).mapInArrow(hashed, schema), "buckets")
     asked = stored(typed(queries).mapInArrow(visiting, schema), "visits")
-    # Buckets are split into blocks, queries likewise; each block meets each.
+    best = _nearest_in_buckets(rows, asked, k)
+    if len(tables.directions[0, 0]):
+        # Queries in empty surroundings.
+        best = stored(best, "nearest")
+        enough = best.groupBy("query_id").count().where(F.col("count") >= k)
+        few = asked.join(enough, F.col("vec_id") == F.col("query_id"), "left_anti").dropDuplicates(["vec_id", "vector"])
+        few = stored(few.withColumns({"table": F.lit(0), "bucket": F.lit(0).cast("long")}), "few")
+        if not few.isEmpty():
+            everything = rows.where("table = 0").withColumn("bucket", F.lit(0).cast("long"))
+            best = best.join(enough, "query_id", "left_semi").union(_nearest_in_buckets(everything, few, k))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+
+
+def _nearest_in_buckets(rows: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """(query_id, vec_id, score) of the rows in each query's buckets, the ``k`` nearest at
+    least. Buckets are split into blocks, queries likewise; each block meets each."""
     key = ["table", "bucket"]
     split = lambda df, name: df.groupBy(*key).agg(F.ceil(F.count("vec_id") / BLOCK).cast("int").alias(name))
     blocks = stored(split(rows, "blocks").join(split(asked, "asks"), key), "blocks")
@@ -179,10 +202,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, success: float
     asked = asked.join(blocks, key).withColumn("ask", own("asks")).withColumn("block", every("blocks"))
     group = [*key, "block", "ask"]
     rows, asked = (df.select(*group, "vec_id", "vector").groupBy(*group) for df in (rows, asked))
-    found = rows.cogroup(asked).applyInArrow(lambda r, q: _closest(r, q, k), result)
-    best = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    found = rows.cogroup(asked).applyInArrow(lambda r, q: _closest(r, q, k), "query_id long, vec_id long, score double")
+    return found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

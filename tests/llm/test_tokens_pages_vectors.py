@@ -14,6 +14,7 @@ from tollgate.llm.nearest import nearest, nearest_embeddings
 from tollgate.llm.pieces import SPLIT
 from tollgate.llm.token_store import read_tokens, write_tokens
 from tollgate.llm.url_rules import judge_urls, without_references
+from tollgate.llm import nearest as search, warc
 from tollgate.llm.warc import read_archive, write_archive
 
 
@@ -75,6 +76,18 @@ def test_archive_round_trip(spark, tmp_out):
     assert not [f for f in os.listdir(f"{tmp_out}/warc") if f.endswith(".tmp")]
 
 
+def test_equal_pages_give_equal_files(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(warc, "PART_BYTES", 20_000)
+    pages = [(k, f"http://a.org/{k}", f"<p>{k % 70} " + "x" * (k % 90) * 10) for k in range(600)] + [(None, "u", "none")]
+    files = []
+    for n, rows in enumerate((pages, pages[::-1])):
+        df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3 + 4 * n)
+        write_archive(df, f"{tmp_out}/{n}", file_bytes=4000)
+        files.append({f: open(f"{tmp_out}/{n}/{f}", "rb").read() for f in os.listdir(f"{tmp_out}/{n}") if f.endswith(".warc.gz")})
+    assert len(files[0]) > 10 and files[0] == files[1]
+    assert read_archive(spark, f"{tmp_out}/1").count() == len(pages)
+
+
 def test_empty_archive(spark, tmp_out):
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_out}/warc")
     assert read_archive(spark, f"{tmp_out}/warc").count() == 0
@@ -142,6 +155,21 @@ def test_nearest_vectors_with_ties_and_odd_rows(spark):
     assert nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_small_and_empty_surroundings(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    few = spark.createDataFrame([(k, rng.standard_normal(8).tolist()) for k in range(8)], "vec_id long, vector array<float>")
+    assert nearest(few, few).groupBy("query_id").count().where("count = 7").count() == 8
+    # Far from all others, so its own buckets are empty.
+    monkeypatch.setattr(search, "BLOCK", 40)
+    rows = [(k, rng.standard_normal(8).tolist()) for k in range(400)] + [(1000, [60.0] * 8), (1001, [-60.0] * 8)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<float>")
+    got = nearest(df, df.where("vec_id >= 1000 or vec_id % 50 = 0"), k=10)
+    assert got.groupBy("query_id").count().where("count = 10").count() == 10
+    x = np.array([v for _, v in rows[:400]], np.float32).astype(float)
+    near = [r.vec_id for r in got.where("query_id = 1000").orderBy("rank").collect()]
+    assert near == np.argsort(((x - 60) ** 2).sum(axis=1))[:10].tolist()
+
+
 def test_recall_on_embeddings(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").toPandas()

@@ -7,7 +7,8 @@ from helpers import SUITE
 from tollgate.operators import shape, validate
 from tollgate.sinks.csvfiles import read_csv, write_csv
 from tollgate.sources import files as folder_source
-from tollgate.sources import landing, synth
+import made_up_sales
+from tollgate.sources import landing
 from tollgate.sources.catalog import Catalog
 
 
@@ -36,8 +37,8 @@ def test_real_folder_reads_back_as_the_landing_tables(spark, data_root, tmp_path
 
 def test_generated_clean_and_dirty_batches_after_csv_round_trip(spark, tmp_path):
     as_of = dt.datetime(2026, 3, 4, 12, 0, 0)
-    clean = synth.generate_sales(spark, 50, seed=7, as_of=as_of).withColumn("batch_id", F.lit("clean"))
-    dirty = synth.inject_defects(synth.generate_sales(spark, 50, seed=8, as_of=as_of)) \
+    clean = made_up_sales.generate_sales(spark, 50, seed=7, as_of=as_of).withColumn("batch_id", F.lit("clean"))
+    dirty = made_up_sales.inject_defects(made_up_sales.generate_sales(spark, 50, seed=8, as_of=as_of)) \
         .withColumn("batch_id", F.lit("dirty"))
     cols = ["transaction_id", "customer_id", "product_category", "amount", "transaction_date"]
     write_csv(clean.unionByName(dirty), str(tmp_path), cols)
@@ -50,8 +51,8 @@ def test_generated_clean_and_dirty_batches_after_csv_round_trip(spark, tmp_path)
 
 def test_generator_does_not_depend_on_partitioning(spark):
     as_of = dt.datetime(2026, 3, 4, 12, 0, 0)
-    a = synth.generate_sales(spark, 500, seed=3, as_of=as_of, batches=4, partitions=1)
-    b = synth.generate_sales(spark, 500, seed=3, as_of=as_of, batches=4, partitions=7)
+    a = made_up_sales.generate_sales(spark, 500, seed=3, as_of=as_of, batches=4, partitions=1)
+    b = made_up_sales.generate_sales(spark, 500, seed=3, as_of=as_of, batches=4, partitions=7)
     assert sorted(a.collect()) == sorted(b.collect())
     amounts = [float(r["amount"]) for r in a.collect()]
     assert min(amounts) >= 5.0 and max(amounts) <= 1200.0

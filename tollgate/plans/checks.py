@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tollgate import session
 from tollgate.operators import contract as contract_ops
-from tollgate.operators import shape, validate
+from tollgate.operators import hotspots, shape, validate
 from tollgate.operators.running import RunningResults
 from tollgate.operators.suggest import suggest_rules
 from tollgate.rules import IN_SET, MIN_BETWEEN, UNIQUE, Suite, not_null
@@ -127,6 +127,18 @@ def growing_feed_results(spark: SparkSession, root: str, path: str | None = None
                                  "unexpected_count", "unexpected_percent", "observed_value", "success")
 
 
+def failure_hotspots(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """What the rows behind each failed rule have in common: the senders, customers,
+    categories, days and hours where its failures pile up."""
+    cat = Catalog(spark, root)
+    at = F.col("received_at")
+    attributes = {
+        "source_system": F.col("source_system"), "customer_id": F.col("customer_id"), "product_category": F.col("product_category"),
+        "arrival_date": F.date_format(at, "yyyy-MM-dd"), "arrival_hour": F.date_format(at, "HH"),
+    }
+    return hotspots.failure_hotspots(validate.with_failed_rules(typed_feed(cat), cat.suite), cat.suite, attributes, k)
+
+
 def suggest_suite(spark: SparkSession, root: str, max_values: int = 20) -> DataFrame:
     """A first suite for tables that have none: the rules that each passes as it is."""
     cat = Catalog(spark, root)
@@ -541,3 +553,35 @@ t AS (SELECT f.*, days.day FROM ({TYPED_FEED_SQL}) f JOIN days ON f.received_at:
 r AS ({suite_results_sql(batch_metrics_sql("SELECT * FROM t", "day"), "day")})
 SELECT day, rule_id, element_count, missing_count, unexpected_count, unexpected_percent, observed_value, success FROM r
 """
+
+# What failure_hotspots returns.
+FAILURE_HOTSPOTS_SQL = f"""
+WITH v AS ({ROWS_BREAKING_RULES_SQL}),
+a AS (
+  SELECT s.row_id, v.failed_rules, unnest([
+    {{'n': 'arrival_date', 'v': strftime(received_at, '%Y-%m-%d')}}, {{'n': 'arrival_hour', 'v': strftime(received_at, '%H')}},
+    {{'n': 'customer_id', 'v': customer_id}}, {{'n': 'product_category', 'v': product_category}}, {{'n': 'source_system', 'v': source_system}}]) AS x
+  FROM sales_feed s LEFT JOIN v USING (row_id)
+),
+seg AS (
+  SELECT x.n AS attribute_1, x.v AS value_1, NULL AS attribute_2, NULL AS value_2, failed_rules FROM a
+  UNION ALL
+  SELECT a.x.n, a.x.v, b.x.n, b.x.v, a.failed_rules FROM a JOIN a b ON a.row_id = b.row_id AND a.x.n < b.x.n
+),
+r AS (SELECT DISTINCT rule_id, column_name FROM suite_rules WHERE suite = 'sales_data_suite'),
+t AS (SELECT rule_id, count(*) FILTER (WHERE list_contains(failed_rules, rule_id)) AS bad, (SELECT count(*) FROM sales_feed) AS n FROM v, r GROUP BY rule_id),
+g AS (
+  SELECT r.rule_id, attribute_1, value_1, attribute_2, value_2, count(*) AS n_rows,
+         count(*) FILTER (WHERE list_contains(failed_rules, r.rule_id)) AS violations
+  FROM seg, r WHERE attribute_1 <> column_name AND attribute_2 IS DISTINCT FROM column_name
+  GROUP BY ALL
+),
+e AS (SELECT g.*, violations::HUGEINT * t.n - n_rows::HUGEINT * t.bad AS beyond, t.n FROM g JOIN t USING (rule_id)),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY rule_id ORDER BY beyond DESC, attribute_1 NULLS FIRST, value_1 NULLS FIRST,
+                               attribute_2 NULLS FIRST, value_2 NULLS FIRST) AS rank_no
+  FROM e WHERE beyond > 0
+)
+SELECT rule_id, rank_no::INT AS rank_no, attribute_1, value_1, attribute_2, value_2, n_rows, violations, beyond / n AS excess
+FROM o WHERE rank_no <= 20
+"""

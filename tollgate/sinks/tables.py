@@ -40,7 +40,8 @@ def values_of(spark: SparkSession, path: str) -> list[str]:
 
 
 class RunLog:
-    """Runs that have begun and not ended, one empty file each.
+    """Runs that readers don't see, one empty file each: those that have begun and not
+    ended, and those that another run replaced.
 
     A run's parts of all tables come into sight together, when its file goes:
     readers that are given the log leave out the parts of runs it still names. A run
@@ -50,6 +51,7 @@ class RunLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self._running: set[str] = set()
+        self._replaces: dict[str, str] = {}
 
     @contextmanager
     def run(self, run_id: str):
@@ -67,11 +69,31 @@ class RunLog:
         finally:
             self._running.discard(run_id)
 
-    def unfinished(self) -> list[str]:
-        """Ids of the runs that are under way or were stopped."""
+    @contextmanager
+    def in_place_of(self, old: str, new: str):
+        """Let run ``new``, which the block writes, replace ``old``. Readers see the old
+        one until the block ends: the file that hides the new one then hides the old. To the
+        new run itself the old one is gone."""
+        fs, marker = file_system(self.spark, f"{self.path}/{folder_name(new)}")
+        fs.create(marker, True).close()
+        self._running.add(new)
+        self._replaces[new] = old
+        try:
+            yield
+            _, hidden = file_system(self.spark, f"{self.path}/{folder_name(old)}")
+            if not fs.rename(marker, hidden):
+                raise OSError(f"could not replace run {old}")
+        finally:
+            self._running.discard(new)
+            del self._replaces[new]
+
+    def hidden(self, reader: str | None = None) -> list[str]:
+        """Ids of the runs that are under way, were stopped or were replaced; for a run
+        as ``reader`` also the one that it is about to replace."""
         fs, folder = file_system(self.spark, self.path)
         names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
-        return sorted(re.sub("%([0-9A-F]{2})", lambda c: chr(int(c[1], 16)), n) for n in names)
+        names = [re.sub("%([0-9A-F]{2})", lambda c: chr(int(c[1], 16)), n) for n in names]
+        return sorted({*names, *([self._replaces[reader]] if reader in self._replaces else [])})
 
 
 def write_run(df: DataFrame, path: str, run_id: str, extra_partitions: tuple[str, ...] = ()) -> None:
@@ -97,7 +119,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def read_runs(spark: SparkSession, path: str, schema=None, keep_part: bool = False,
               exclude_run: str | None = None, log: RunLog | None = None) -> DataFrame:
     """All runs' rows of the table at ``path``; empty when nothing is written.
-    ``exclude_run`` leaves one run's part out, ``log`` those of its unfinished runs
+    ``exclude_run`` leaves one run's part out, ``log`` those of the runs it hides
     (pruned at the folder level)."""
     try:
         df = spark.read.option("basePath", path).parquet(path)
@@ -111,7 +133,7 @@ def read_runs(spark: SparkSession, path: str, schema=None, keep_part: bool = Fal
         if schema is None:
             raise
         df = spark.createDataFrame([], schema).withColumn(PART, F.lit(None).cast("string"))
-    hidden = [*([] if exclude_run is None else [exclude_run]), *([] if log is None else log.unfinished())]
+    hidden = [*([] if exclude_run is None else [exclude_run]), *([] if log is None else log.hidden(exclude_run))]
     if hidden:
         df = df.where(~F.col(PART).isin(hidden))
     return df if keep_part else df.drop(PART)

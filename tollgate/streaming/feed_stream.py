@@ -151,12 +151,6 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str], columns: lis
     return last.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in columns])
 
 
-def write_append(df: DataFrame, path: str, checkpoint: str):
-    """Write an append-mode stream to a Parquet folder (exactly once through
-    the file sink's own log)."""
-    return run_available(df.writeStream.outputMode("append").format("parquet").option("path", path), checkpoint)
-
-
 # What a full replay of the first-sightings stream ends with.
 FIRST_SIGHTINGS_SQL = """
 SELECT transaction_id,

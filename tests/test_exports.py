@@ -84,3 +84,11 @@ def test_named_files_keep_awkward_values(spark, tmp_path):
     got = read_named_files(spark, str(tmp_path / "f"), ["a", "b"])
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(rows, key=repr)
     assert (tmp_path / "f" / "0 +%.csv").read_text().startswith("a,b\n")
+
+
+def test_small_named_files_are_written_by_all_tasks(spark, tmp_path):
+    rows = spark.createDataFrame([(f"f{k:03}.csv", str(k)) for k in range(80)], "file_name string, a string")
+    write_named_files(rows, str(tmp_path / "f"), ["a"])
+    tracker = spark.sparkContext.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup(None)))
+    assert tracker.getStageInfo(max(last.stageIds)).numTasks == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tollgate.plans import checks, feed_gate
+from tollgate.operators.contract import conflicting_batches
 
 SF = "sf0.001"
 
@@ -95,3 +96,12 @@ def test_strict_gate_never_passes_more_rules(spark, root):
         assert r["rules_passed"] <= lenient[b]["rules_passed"]
         if lenient[b]["status"] == "rejected":
             assert r["status"] == "rejected"
+
+
+def test_keys_of_batches_and_target_meet_in_one_shuffle(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("b", 2, "x"), ("c", 3, "y"), ("d", 4, "z"), ("d", 4, "z"), ("e", 5, None)],
+                                 "batch_id string, received_at int, transaction_id string")
+    found = conflicting_batches(rows, spark.createDataFrame([("y",), (None,)], "transaction_id string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(transaction_id") == 1
+    assert {r.batch_id for r in found.collect()} == {"b", "c"}

@@ -62,7 +62,10 @@ def recall(spark: SparkSession, run: FeedRun, source: str | None = None) -> Data
     """
     feed = run.catalog.feed()
     sent = feed.groupBy("batch_id").agg(F.min(F.struct("received_at", "row_id", "source_system")).alias("first"))
-    sent = sent.select("batch_id", "first.source_system")
+    # Stored, so that its size is known: a short list is sent to the feed's rows, which stay where they are.
+    senders = f"{session.job_dir(spark, 'recall')}/senders"
+    sent.select("batch_id", "first.source_system").write.parquet(senders)
+    sent = spark.read.parquet(senders)
     before = run.outcomes.join(sent, "batch_id")
     if source is None:
         most = before.groupBy("source_system").agg(F.sum("rows_loaded").alias("n")).orderBy(F.desc("n"), "source_system").first()
@@ -75,9 +78,8 @@ def recall(spark: SparkSession, run: FeedRun, source: str | None = None) -> Data
     removed = loaded(before).join(loaded(after), "batch_id", "left_anti").withColumn("change", F.lit("removed"))
     added = loaded(after).join(loaded(before), "batch_id", "left_anti").withColumn("change", F.lit("loaded"))
     rows = shape.conform(shape.coerce(feed), run.catalog.contract, keep=("batch_id",))
-    return rows.join(removed.unionByName(added), "batch_id").groupBy("batch_id", "change").agg(
-        F.count("*").alias("n_rows"), F.sum("amount").cast("decimal(22,2)").alias("total_amount")
-    ).join(sent, "batch_id").select("batch_id", "source_system", "change", "n_rows", "total_amount")
+    sums = rows.groupBy("batch_id").agg(F.count("*").alias("n_rows"), F.sum("amount").cast("decimal(22,2)").alias("total_amount"))
+    return sums.join(removed.unionByName(added), "batch_id").join(sent, "batch_id").select("batch_id", "source_system", "change", "n_rows", "total_amount")
 
 
 def recall_source(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:

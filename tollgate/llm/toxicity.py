@@ -32,9 +32,9 @@ MOST = 9.0
 #: Runs whose ratios are sent to every worker, 12 bytes each. When more runs tell
 #: the classes apart, texts meet them in a join instead.
 MOST_SENT = 4_000_000
-#: Labelled texts that the models and the threshold are fitted on, at most, of each
-#: class: those whose ids hash lowest.
-FITTED = 10_000
+#: Labels that are sent to every worker, so that texts stay where they are read. When
+#: there are more, texts and labels meet in a shuffle.
+LABELS_SENT = 2_000_000
 #: Runs with their counts that a task holds before it passes them on.
 HELD = 2_000_000
 #: Labelled texts are told apart by thresholds at this many places.
@@ -226,15 +226,14 @@ def fit_threshold(compared: DataFrame) -> tuple[float, float]:
     return low + middle * (high - low) / STEPS, 8.0 / width
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, most: int = FITTED) -> DataFrame:
-    """doc_id and score (0 to 1) for every row of ``docs``, learnt from ``labels``
-    (doc_id, toxic), at most ``most`` of each class. A quarter of the labelled texts, by
-    the hash of their id, sets the threshold, the others train the models. Contradicting
-    labels of one id all count."""
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id and score (0 to 1) for every row of ``docs``, learnt from all texts that
+    ``labels`` (doc_id, toxic) marks. A quarter of them, by the hash of their id, sets the
+    threshold, the others train the models. Contradicting labels of one id all count."""
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)")
-    lowest = lambda k: labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(most)
-    # No more than 2 * most labels: texts are picked where they are read.
-    known = docs.select("doc_id", "text").join(F.broadcast(lowest(0).union(lowest(1))), "doc_id")
+    if labels.count() <= LABELS_SENT:
+        labels = F.broadcast(labels)
+    known = docs.select("doc_id", "text").join(labels, "doc_id")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     ratios = train_ratios(known.where(~held))
     threshold, slope = fit_threshold(stored(compare(known.where(held), ratios), "compared"))

@@ -73,3 +73,24 @@ def test_late_sales_counts(spark):
     r = profile.late_sales(typed).first()
     assert (r["n_rows"], r["undated"], r["late"], r["future"]) == (4, 1, 1, 1)
     assert math.isclose(r["max_lag_hours"], 48 + 1 / 3600)
+
+
+def test_column_profile_counts_each_columns_texts_on_their_own(spark):
+    rows = [("a", "1", None, "x", "2.5", "2026-01-02 03:04:05"), ("a", "1", "", "yy", "NaN", "soon"), ("a", "2", None, "x", "10", None),
+            (None, None, None, None, "much", "2026-01-02")]
+    feed = spark.createDataFrame(rows, "batch_id string, transaction_id string, customer_id string, product_category string, amount string, transaction_date string")
+    out = profile.column_profile(feed)
+    # Rows with all five columns' texts and typed values would have to lie in one table.
+    assert "Generate" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in out.collect()} == {
+        ("a", "transaction_id", 3, 0, 0, 2, 1, 1, None, None),
+        ("a", "customer_id", 3, 2, 2, 1, 0, 0, None, None),
+        ("a", "product_category", 3, 0, 0, 2, 1, 2, None, None),
+        ("a", "amount", 3, 0, 0, 3, 2, 3, "2.5", "10.0"),
+        ("a", "transaction_date", 3, 1, 2, 2, 4, 19, "2026-01-02 03:04:05", "2026-01-02 03:04:05"),
+        (None, "transaction_id", 1, 1, 1, 0, None, None, None, None),
+        (None, "customer_id", 1, 1, 1, 0, None, None, None, None),
+        (None, "product_category", 1, 1, 1, 0, None, None, None, None),
+        (None, "amount", 1, 0, 1, 1, 4, 4, None, None),
+        (None, "transaction_date", 1, 0, 0, 1, 10, 10, "2026-01-02 00:00:00", "2026-01-02 00:00:00"),
+    }

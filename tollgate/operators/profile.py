@@ -36,32 +36,40 @@ def _unpivot(feed: DataFrame, by: str = "batch_id") -> DataFrame:
 
 def column_profile(feed: DataFrame, by: str = "batch_id") -> DataFrame:
     """Per batch and sale column: nulls before and after typing, exact
-    distinct values, text lengths and typed extremes as text."""
-    u = _unpivot(feed, by)
-    typed_null = (
-        F.when(F.col("column_name") == "amount", F.col("num").isNull())
-        .when(F.col("column_name") == "transaction_date", F.col("ts").isNull())
-        .otherwise(F.col("text").isNull())
-    )
-    num_ok = F.when(~F.isnan("num"), F.col("num"))
-    agg = u.groupBy(by, "column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.count_if(F.col("text").isNull()).cast("bigint").alias("nulls"),
-        F.count_if(typed_null).cast("bigint").alias("type_nulls"),
-        F.countDistinct("text").cast("bigint").alias("distinct_values"),
-        F.min(F.char_length("text")).cast("int").alias("min_length"),
-        F.max(F.char_length("text")).cast("int").alias("max_length"),
-        F.min(num_ok).alias("_min_num"),
-        F.max(num_ok).alias("_max_num"),
-        F.min("ts").alias("_min_ts"),
-        F.max("ts").alias("_max_ts"),
-    )
-    fmt = "yyyy-MM-dd HH:mm:ss"
-    return agg.select(
-        by, "column_name", "n_rows", "nulls", "type_nulls", "distinct_values",
-        "min_length", "max_length",
-        F.coalesce(F.col("_min_num").cast("string"), F.date_format("_min_ts", fmt)).alias("min_value"),
-        F.coalesce(F.col("_max_num").cast("string"), F.date_format("_max_ts", fmt)).alias("max_value"),
+    distinct values, text lengths and typed extremes as text.
+
+    Each column's texts are counted on their own, so that a task holds the
+    distinct texts of one column only, with nothing but a count each.
+    """
+    out = None
+    for c in SALE_COLUMNS:
+        texts = feed.select(by, F.col(c).alias("text")).groupBy(by, "text").agg(F.count(F.lit(1)).alias("n"))
+        one = _profile_of_texts(texts, c, by)
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def _profile_of_texts(texts: DataFrame, column: str, by: str) -> DataFrame:
+    """The profile of one column from its distinct texts and their counts ``n``."""
+    text, none = F.col("text"), F.lit(None).cast("string")
+    typed = {"amount": to_double(text), "transaction_date": to_timestamp_lenient(text)}.get(column, text)
+    rows = lambda where: F.coalesce(F.sum(F.when(where, F.col("n"))), F.lit(0))
+    least, most = none, none
+    if column == "amount":
+        number = F.when(~F.isnan("typed"), F.col("typed"))
+        least, most = F.min(number).cast("string"), F.max(number).cast("string")
+    elif column == "transaction_date":
+        least, most = (F.date_format(f("typed"), "yyyy-MM-dd HH:mm:ss") for f in (F.min, F.max))
+    return texts.withColumn("typed", typed).groupBy(by).agg(
+        F.lit(column).alias("column_name"),
+        F.sum("n").alias("n_rows"),
+        rows(text.isNull()).alias("nulls"),
+        rows(F.col("typed").isNull()).alias("type_nulls"),
+        F.count("text").alias("distinct_values"),
+        F.min(F.char_length("text")).alias("min_length"),
+        F.max(F.char_length("text")).alias("max_length"),
+        least.alias("min_value"),
+        most.alias("max_value"),
     )
 
 

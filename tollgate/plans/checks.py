@@ -117,12 +117,12 @@ def growing_feed_results(spark: SparkSession, root: str, path: str | None = None
     data set. Each day's run reads its own rows and what earlier days left behind."""
     cat = Catalog(spark, root)
     path = path or session.job_dir(spark, "growing-feed")
-    kept = RunningResults(spark, path, cat.suite)
     # The feed is dealt out by day once, as it would arrive.
     cat.feed().withColumn("day", F.date_format("received_at", "yyyy-MM-dd")).write.partitionBy("day").parquet(f"{path}/arrivals")
     arrivals = spark.read.option("basePath", f"{path}/arrivals")
-    for day in tables.values_of(spark, f"{path}/arrivals"):
-        kept.add(shape.coerce(arrivals.parquet(f"{path}/arrivals/day={day}")), day)
+    with RunningResults(spark, path, cat.suite) as kept:
+        for day in tables.values_of(spark, f"{path}/arrivals"):
+            kept.add(shape.coerce(arrivals.parquet(f"{path}/arrivals/day={day}")), day)
     return kept.results().select(F.col("part").cast("date").alias("day"), "rule_id", "element_count", "missing_count",
                                  "unexpected_count", "unexpected_percent", "observed_value", "success")
 

@@ -2,8 +2,9 @@ import datetime as dt
 import os
 
 from oracle import assert_same
+from tollgate import session
 from tollgate.plans import checks, exports, feed_gate
-from tollgate.sinks.csvfiles import read_named_files, write_named_files
+from tollgate.sinks.csvfiles import read_csv, read_named_files, write_csv, write_named_files
 
 RUN_TIME = dt.datetime(2026, 4, 1, 12, 0, 0)
 STAMP = "TIMESTAMP '2026-04-01 12:00:00'"
@@ -92,3 +93,15 @@ def test_small_named_files_are_written_by_all_tasks(spark, tmp_path):
     tracker = spark.sparkContext.statusTracker()
     last = tracker.getJobInfo(max(tracker.getJobIdsForGroup(None)))
     assert tracker.getStageInfo(max(last.stageIds)).numTasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_many_batch_folders_are_listed_by_few_tasks(spark, tmp_path):
+    session.configure(spark)
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(5 * cores + 40).selectExpr("concat('b', id) as batch_id", "string(id) as a")
+    write_csv(rows, str(tmp_path / "f"), ["a"])
+    got = read_csv(spark, str(tmp_path / "f"), ["a"])
+    tracker = spark.sparkContext.statusTracker()
+    listing = tracker.getJobInfo(max(tracker.getJobIdsForGroup(None)))
+    assert tracker.getStageInfo(max(listing.stageIds)).numTasks <= 4 * cores
+    assert sorted(map(tuple, got.select("batch_id", "a").collect())) == sorted(map(tuple, rows.collect()))

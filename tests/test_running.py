@@ -15,6 +15,7 @@ def test_earlier_ids_stay_where_they_are_stored(spark, tmp_path):
     suite = Suite("ids", (unique("r1", "id"),))
     parts = {"1": ["a", "b", "b", None], "2": ["a", "c"], "3": ["a", "b", "c", "d"]}
     rows = {p: spark.createDataFrame([(i,) for i in ids], "id string") for p, ids in parts.items()}
+    tables = spark.catalog.listTables()
     with RunningResults(spark, str(tmp_path), suite) as kept:
         kept.add(rows["1"], "1")
         kept.add(rows["3"], "2")  # made up, to be replaced
@@ -26,4 +27,4 @@ def test_earlier_ids_stay_where_they_are_stored(spark, tmp_path):
         plan = kept.repeats(rows["3"], "id", "3")._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in found] == [("1", 4, 1, 2), ("2", 6, 1, 4), ("3", 10, 1, 8)]
     assert "ShuffledHashJoin" in plan and "hashpartitioning" not in plan
-    assert spark.catalog.listTables() == []
+    assert spark.catalog.listTables() == tables

@@ -23,9 +23,15 @@ from tollgate.sources.catalog import Catalog
 REGISTER = "transaction_id string, run_id string, channel string, delivery string, sender string"
 
 
-def sound_deliveries(cat: Catalog) -> DataFrame:
+def landed_sales(cat: Catalog) -> DataFrame:
+    """Typed rows of every landed file, bound by column name."""
+    return shape.coerce(landing.csv_scan_headed(cat.files(), cat.lines()))
+
+
+def sound_deliveries(cat: Catalog, landed: DataFrame | None = None) -> DataFrame:
     """Typed rows of all batches and files that pass the rules and the contract, with
-    channel, delivery, sender and time of arrival."""
+    channel, delivery, sender and time of arrival. ``landed`` may hold the stored
+    ``landed_sales``; they are read twice."""
     feed = cat.feed()
     first = feed.groupBy("batch_id").agg(F.min(F.struct("received_at", "row_id", "source_system")).alias("first")).select(
         F.lit("feed").alias("channel"), F.col("batch_id").alias("delivery"), F.col("first.source_system").alias("sender"),
@@ -33,8 +39,10 @@ def sound_deliveries(cat: Catalog) -> DataFrame:
     typed = shape.coerce(feed)
     batches = gate.candidate_rows(typed, gate.judged_metrics(typed, cat.suite, cat.contract))
     files, lines = cat.files(), cat.lines()
-    bound = shape.coerce(landing_gate.file_rows(files, lines))
-    judged = landing_gate.landing_judged(files, lines, bound, cat.suite, cat.contract)
+    # Rows of files without all sale columns are judged too, but such files never pass.
+    bound = (landed_sales(cat) if landed is None else landed).join(files.select("file_name", "delivered_at"), "file_name")
+    # One row per file, kept: choosing among them would else read each header anew for every condition.
+    judged = session.checkpoint(landing_gate.landing_judged(files, lines, bound, cat.suite, cat.contract))
     whole = bound.join(judged.where("not schema_error and rules_ok and contract_ok"), "file_name", "left_semi")
     sent = files.select(F.lit("folder").alias("channel"), F.col("file_name").alias("delivery"), "sender",
                         F.col("delivered_at").alias("arrived"))
@@ -42,7 +50,7 @@ def sound_deliveries(cat: Catalog) -> DataFrame:
         whole.select(F.col("file_name").alias("delivery"), *SALE_COLUMNS).join(sent, "delivery"))
 
 
-def fill_warehouse(spark: SparkSession, cat: Catalog, work: str) -> tuple[ParquetWarehouse, DataFrame]:
+def fill_warehouse(spark: SparkSession, cat: Catalog, work: str, landed: DataFrame) -> tuple[ParquetWarehouse, DataFrame]:
     """Load each week's deliveries in a run of its own; (warehouse, register) after the last.
 
     Deliveries conflict with the warehouse as the run finds it and with earlier ones of
@@ -50,7 +58,7 @@ def fill_warehouse(spark: SparkSession, cat: Catalog, work: str) -> tuple[Parque
     """
     warehouse = ParquetWarehouse(spark, f"{work}/warehouse", cat.contract).on_top_of(cat.warehouse())
     name = F.concat_ws("/", "channel", "delivery")
-    rows = sound_deliveries(cat).withColumns({"name": name, "week": F.date_format(F.date_trunc("week", "arrived"), "yyyyMMdd")})
+    rows = sound_deliveries(cat, landed).withColumns({"name": name, "week": F.date_format(F.date_trunc("week", "arrived"), "yyyyMMdd")})
     rows.write.partitionBy("week").parquet(f"{work}/deliveries")
     rows = spark.read.schema(rows.schema).parquet(f"{work}/deliveries")
     run_time, register = shape.capture_time(), f"{work}/register"
@@ -71,9 +79,14 @@ def sale_origins(spark: SparkSession, root: str) -> DataFrame:
     """Every sale of the warehouse with the run, delivery and sender that brought it, none
     for those it held before, and how many other deliveries hold it."""
     cat = Catalog(spark, root)
-    warehouse, register = fill_warehouse(spark, cat, session.job_dir(spark, "sale-origins"))
+    work = session.job_dir(spark, "sale-origins")
+    # Lines are parsed once; the rules, the load and the count of deliveries read the stored rows.
+    parsed = landed_sales(cat)
+    parsed.write.parquet(f"{work}/landed")
+    landed = spark.read.schema(parsed.schema).parquet(f"{work}/landed")
+    warehouse, register = fill_warehouse(spark, cat, work, landed)
     held = cat.feed().select("transaction_id", F.lit("feed").alias("channel"), F.col("batch_id").alias("delivery")).union(
-        landing.csv_scan_headed(cat.files(), cat.lines()).select("transaction_id", F.lit("folder"), "file_name"))
+        landed.select("transaction_id", F.lit("folder"), "file_name"))
     deliveries = held.where("transaction_id is not null").distinct().groupBy("transaction_id").agg(F.count("*").alias("n"))
     sales = warehouse.keys().join(register, "transaction_id", "left").join(deliveries, "transaction_id", "left")
     others = F.coalesce("n", F.lit(0)) - F.when(F.col("delivery").isNull(), 0).otherwise(1)
